@@ -186,6 +186,10 @@ def count_feed_windows(spark: SparkSession, feed_path: str, changelog: str, chec
     are keyed by the window of that value too, so a window's state is
     dropped once the feed has moved 30 minutes past its end, when no message
     that counts can reach it any more.
+
+    This relies on the feed arriving in ``ingested_at`` order across
+    micro-batches (within one batch order does not matter): ``ingested_at``
+    is the time the feed received the message.
     """
     use_disk_state(spark)
     feed = counted(distinct_messages(read_feed(spark, feed_path)))

@@ -170,7 +170,7 @@ def test_tab_in_token_reads_back(spark, scratch):
 
 
 def test_output_in_word_byte_order(spark, scratch):
-    words = ["b", "Z", "a", "é", "ab", "A", "_"]
+    words = ["b", "Z", "a", "\u00e9", "ab", "A", "_"]
     counts = spark.createDataFrame([(w, 1) for w in words], "word string, cnt bigint")
     write_counts(counts.repartition(4), f"{scratch}/out", "tsv")
     got = [line.rsplit("\t", 1)[0] for line in _read_lines(f"{scratch}/out").decode().splitlines()]
