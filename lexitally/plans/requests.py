@@ -12,15 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitally.operators.counting import remove_stop_words
+from lexitally.functions.text import alpha_tokens, boundary_tokens, fold_line, fold_token
+from lexitally.operators.counting import count_words, drop_empty_tokens, remove_stop_words
 from lexitally.operators.ranking import most_frequent
-from lexitally.plans.wordcount import CASED, FOLD_LINE, FOLD_TOKEN, count_alpha, count_boundary
+from lexitally.plans.wordcount import CASED, FOLD_LINE, FOLD_TOKEN
 from lexitally.sinks.fs import path_exists
 from lexitally.sinks.text import write_counts
 from lexitally.sources.tables import read_table, read_text_table
@@ -93,25 +93,51 @@ def _mode(job: F.Column, case_sensitive: F.Column) -> F.Column:
             .otherwise(F.lit(FOLD_TOKEN)))
 
 
+def count_by_mode(lines: DataFrame, file_modes: DataFrame) -> DataFrame:
+    """Per-file counts in every tokenizer mode some request needs for that
+    file: ``file_id, mode, word, cnt``.
+
+    One pass over the lines: each line carries its file's set of modes (at
+    most four), is tokenized once per mode, and one aggregate counts
+    ``(file_id, mode, word)``.
+    """
+    modes = (file_modes.distinct().groupBy("file_id")
+             .agg(F.collect_set("mode").alias("modes")))
+    per_mode = (lines.join(modes, "file_id")
+                .select("file_id", F.explode("modes").alias("mode"), "line"))
+    mode, line = F.col("mode"), F.col("line")
+    tokens = (F.when(mode == BOUNDARY, boundary_tokens(line))
+              .when(mode == FOLD_LINE, alpha_tokens(fold_line(line)))
+              .otherwise(alpha_tokens(line)))
+    words = per_mode.select("file_id", "mode", F.explode(tokens).alias("word"))
+    words = words.withColumn(
+        "word", F.when(F.col("mode") == FOLD_TOKEN, fold_token("word")).otherwise(F.col("word")))
+    return count_words(drop_empty_tokens(words), ["file_id", "mode"])
+
+
 def run_requests(accepted: DataFrame, files: DataFrame, lines: DataFrame,
                  stop_lists: DataFrame) -> DataFrame:
     """Results of the ``accepted`` requests: ``request_id, word, cnt``."""
+    # The accepted requests and the files they name are small control tables
+    # feeding several branches below; they are materialized once.
+    accepted = accepted.select("request_id", "job", "case_sensitive", "stop_list",
+                               "corpora").checkpoint(eager=True)
     namings = accepted.select("request_id", _mode(F.col("job"), F.col("case_sensitive")).alias("mode"),
                               F.posexplode("corpora").alias("naming", "corpus"))
-    request_files = namings.join(files.select("file_id", "corpus"), "corpus")
+    request_files = (namings.join(files.select("file_id", "corpus"), "corpus")
+                     .select("request_id", "naming", "mode", "file_id")
+                     .checkpoint(eager=True))
 
-    per_mode = []
-    for mode in (BOUNDARY, FOLD_LINE, CASED, FOLD_TOKEN):
-        needed = request_files.where(F.col("mode") == mode).select("file_id").distinct()
-        mode_lines = lines.join(needed, "file_id", "left_semi")
-        counts = (count_boundary(mode_lines, ["file_id"]) if mode == BOUNDARY
-                  else count_alpha(mode_lines, mode, keys=["file_id"]))
-        per_mode.append(counts.withColumn("mode", F.lit(mode)))
-    file_counts = reduce(DataFrame.unionByName, per_mode)
+    file_counts = count_by_mode(lines, request_files.select("file_id", "mode"))
 
-    counts = (file_counts.join(request_files.select("request_id", "mode", "file_id"),
-                               ["file_id", "mode"])
-              .groupBy("request_id", "word").agg(F.sum("cnt").alias("cnt")))
+    # Most-used-word requests keep one row each; they are split from the
+    # others before the per-request totals, so no total is computed twice.
+    top_ids = accepted.where(F.col("job") == MOST_USED_JOB).select("request_id")
+    joined = file_counts.join(request_files.select("request_id", "mode", "file_id"),
+                              ["file_id", "mode"])
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("request_id", "word").agg(F.sum("cnt").alias("cnt"))
 
     stops = (accepted.where((F.col("job") == STOP_WORDS_JOB) & F.col("stop_list").isNotNull())
              .select("request_id", "stop_list")
@@ -119,11 +145,9 @@ def run_requests(accepted: DataFrame, files: DataFrame, lines: DataFrame,
                    .select(F.col("list_name").alias("stop_list"), F.col("entry").alias("word")),
                    "stop_list")
              .select("request_id", "word"))
-    counts = remove_stop_words(counts, stops, keys=["request_id"])
-
-    top_ids = accepted.where(F.col("job") == MOST_USED_JOB).select("request_id")
-    plain = counts.join(top_ids, "request_id", "left_anti")
-    top = most_frequent(counts.join(top_ids, "request_id", "left_semi"), ["request_id"])
+    plain = remove_stop_words(totals(joined.join(top_ids, "request_id", "left_anti")), stops,
+                              keys=["request_id"])
+    top = most_frequent(totals(joined.join(top_ids, "request_id", "left_semi")), ["request_id"])
     return plain.unionByName(top.select("request_id", "word", "cnt"))
 
 

@@ -44,12 +44,14 @@ def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
 
     A table stored as a single file with one row group is read by one task,
     which would then tokenize all of it alone.  When the scan has fewer files
-    than the session has cores, rows are dealt round-robin across the cores
-    before tokenizing.  A table stored as many files (any large table) is
-    left as the scan splits it, with no extra shuffle.
+    than the session has cores, rows are range-partitioned on the table's key
+    (its first column) across the cores before tokenizing: neighbouring rows
+    stay together, so per-file counts still combine well inside each task.
+    A table stored as many files (any large table) is left as the scan
+    splits it, with no extra shuffle.
     """
     df = read_table(spark, tables_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if len(df.inputFiles()) < cores:
-        df = df.repartition(cores)
+        df = df.repartitionByRange(cores, df.columns[0])
     return df
