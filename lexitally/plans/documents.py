@@ -49,6 +49,13 @@ def count_by_source(docs: DataFrame, folder: str) -> DataFrame:
     return merge_counts(stored.select("word", "cnt"))
 
 
+def most_used_word_per_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent token-folded word of each language of the documents
+    (NULL language is one group); a tie goes to the smallest word."""
+    counts = count_alpha(document_lines(spark, tables_dir, "lang"), FOLD_TOKEN, keys=["lang"])
+    return most_frequent(counts, ["lang"])
+
+
 def merge_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-source shard counts of the documents, merged into one table."""
     folder = new_work_dir(spark, "merge_by_source")
@@ -92,6 +99,11 @@ GROUP BY lang, lower(t)
 
 MERGE_BY_SOURCE_SQL = _DOC_FOLD_TOKEN_SQL
 
+MOST_USED_WORD_PER_LANG_SQL = f"""
+SELECT lang, arg_min(word, (-cnt, word)) AS word, max(cnt)::BIGINT AS cnt
+FROM ({WORDCOUNT_BY_LANG_SQL}) GROUP BY lang
+"""
+
 DOCUMENTS_WORDCOUNT_BOUNDARY_SQL = (
     WORDCOUNT_BOUNDARY_SQL.replace("regexp_replace(line,", "regexp_replace(text,")
     .replace("FROM text_lines", "FROM documents"))

@@ -43,6 +43,7 @@ JOBS = [
     (documents.wordcount_documents, documents.WORDCOUNT_DOCUMENTS_SQL),
     (documents.wordcount_by_lang, documents.WORDCOUNT_BY_LANG_SQL),
     (documents.merge_by_source, documents.MERGE_BY_SOURCE_SQL),
+    (documents.most_used_word_per_lang, documents.MOST_USED_WORD_PER_LANG_SQL),
     (documents.documents_wordcount_boundary, documents.DOCUMENTS_WORDCOUNT_BOUNDARY_SQL),
     (documents.documents_wordcount_cased, documents.DOCUMENTS_WORDCOUNT_CASED_SQL),
     (documents.documents_most_used_word, documents.DOCUMENTS_MOST_USED_WORD_SQL),
