@@ -19,7 +19,7 @@ from lexitally.operators.counting import merge_counts
 from lexitally.operators.ranking import most_frequent, top_k_per_group
 from lexitally.plans.wordcount import CASED, FOLD_TOKEN, alpha_sql, count_alpha, lines_of
 from lexitally.session import new_work_dir
-from lexitally.sinks.stored import read_stored, replace_partitions
+from lexitally.sinks.stored import materialize, read_stored, replace_partitions
 from lexitally.sources.tables import read_table
 from lexitally.sources.text import corpus_lines
 from lexitally.sources.text import scan_text_lines as _scan_text_lines
@@ -151,9 +151,7 @@ def write_daily_counts(spark: SparkSession, tables_dir: str, store: str,
         files = files.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
         lines = lines.join(files.select("file_id"), "file_id", "left_semi")
     daily = by_file_attribute(file_counts(lines), files, "day")
-    # One writer per day (a day's rows are its distinct words, already
-    # aggregated) instead of one file per day from every task.
-    replace_partitions(daily.repartition("day").select("word", "cnt", "day"), store, ["day"])
+    replace_partitions(daily.select("word", "cnt", "day"), store, ["day"])
 
 
 def daily_new_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,11 +192,11 @@ def merge_file_versions(spark: SparkSession, store: str, new_files: DataFrame,
                 .select("path", "v.added_at", "v.file_id", "v.corpus")
                 .withColumn("bucket", _bucket("path", buckets)))
     old = stored_versions.select("path", F.struct("added_at", "file_id").alias("old_key"))
-    changed = (incoming.join(old, "path", "left")
-               .where(F.col("old_key").isNull()
-                      | (F.struct("added_at", "file_id") > F.col("old_key")))
-               .drop("old_key")
-               .checkpoint(eager=True))
+    changed = materialize(
+        incoming.join(old, "path", "left")
+        .where(F.col("old_key").isNull() | (F.struct("added_at", "file_id") > F.col("old_key")))
+        .drop("old_key"),
+        new_work_dir(spark, "merge_file_versions"))
     if changed.isEmpty():
         return
     touched = changed.select("bucket").distinct()
@@ -214,9 +212,12 @@ def merge_file_versions(spark: SparkSession, store: str, new_files: DataFrame,
                    .join(changed.select("path"), "path", "left_anti"))
     new_counts = kept_counts.unionByName(fresh_counts.select(*kept_counts.columns))
 
-    # Cut the lineage back to the stored tables before replacing their partitions.
-    replace_partitions(new_counts.checkpoint(eager=True), counts_path, ["bucket"])
-    replace_partitions(new_versions.checkpoint(eager=True), versions_path, ["bucket"])
+    # Dynamic overwrite writes to a staging folder and swaps the touched
+    # buckets in at commit, so reading the old buckets here is safe and a
+    # failed run leaves the store as it was.  Counts go first: a rerun after
+    # a stop between the two writes recomputes the same change.
+    replace_partitions(new_counts, counts_path, ["bucket"])
+    replace_partitions(new_versions, versions_path, ["bucket"])
 
 
 def current_counts(spark: SparkSession, store: str) -> DataFrame:

@@ -21,7 +21,9 @@ from lexitally.functions.text import alpha_tokens, boundary_tokens, fold_line, f
 from lexitally.operators.counting import count_words, drop_empty_tokens, remove_stop_words
 from lexitally.operators.ranking import most_frequent
 from lexitally.plans.wordcount import CASED, FOLD_LINE, FOLD_TOKEN
+from lexitally.session import new_work_dir
 from lexitally.sinks.fs import path_exists
+from lexitally.sinks.stored import materialize
 from lexitally.sinks.text import write_counts
 from lexitally.sources.tables import read_table, read_text_table
 
@@ -119,14 +121,18 @@ def run_requests(accepted: DataFrame, files: DataFrame, lines: DataFrame,
                  stop_lists: DataFrame) -> DataFrame:
     """Results of the ``accepted`` requests: ``request_id, word, cnt``."""
     # The accepted requests and the files they name are small control tables
-    # feeding several branches below; they are materialized once.
-    accepted = accepted.select("request_id", "job", "case_sensitive", "stop_list",
-                               "corpora").checkpoint(eager=True)
+    # feeding several branches below; they are written once, and read back
+    # with their sizes known so that joins against the lines can broadcast
+    # them.
+    spark = accepted.sparkSession
+    work = new_work_dir(spark, "run_requests")
+    accepted = materialize(accepted.select("request_id", "job", "case_sensitive", "stop_list",
+                                           "corpora"), f"{work}/accepted")
     namings = accepted.select("request_id", _mode(F.col("job"), F.col("case_sensitive")).alias("mode"),
                               F.posexplode("corpora").alias("naming", "corpus"))
-    request_files = (namings.join(files.select("file_id", "corpus"), "corpus")
-                     .select("request_id", "naming", "mode", "file_id")
-                     .checkpoint(eager=True))
+    request_files = materialize(namings.join(files.select("file_id", "corpus"), "corpus")
+                                .select("request_id", "naming", "mode", "file_id"),
+                                f"{work}/request_files")
 
     file_counts = count_by_mode(lines, request_files.select("file_id", "mode"))
 
@@ -202,7 +208,7 @@ def deliver_requests(spark: SparkSession, tables_dir: str,
         results = run_requests(accepted, read_table(spark, tables_dir, "text_files"),
                                read_text_table(spark, tables_dir, "text_lines"),
                                read_table(spark, tables_dir, "stop_lists"))
-        results = results.checkpoint(eager=True)
+        results = materialize(results, new_work_dir(spark, "deliver_requests"))
         for r in pending:
             try:
                 write_counts(results.where(F.col("request_id") == r.request_id)

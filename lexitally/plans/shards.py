@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.counting import merge_counts
 from lexitally.session import new_work_dir
-from lexitally.sinks.stored import read_stored, replace_partitions
+from lexitally.sinks.stored import materialize, read_stored, replace_partitions
 from lexitally.sources.tables import read_table
 
 SHARD_COLUMNS = ["shard_id", "run_id", "word", "cnt", "written_at"]
@@ -74,11 +74,12 @@ def upsert_runs(spark: SparkSession, store: str, runs: DataFrame, buckets: int =
     newest = (run_order(rows).where(F.col("n_back") == 1)
               .select("shard_id", "run_id", "written_at"))
     current = stored.select("shard_id", F.struct("written_at", "run_id").alias("cur")).distinct()
-    winners = (newest.join(current, "shard_id", "left")
-               .where(F.col("cur").isNull() | (F.struct("written_at", "run_id") > F.col("cur")))
-               .select("shard_id", "run_id",
-                       F.pmod(F.xxhash64("shard_id"), F.lit(buckets)).cast("int").alias("bucket"))
-               .checkpoint(eager=True))
+    winners = materialize(
+        newest.join(current, "shard_id", "left")
+        .where(F.col("cur").isNull() | (F.struct("written_at", "run_id") > F.col("cur")))
+        .select("shard_id", "run_id",
+                F.pmod(F.xxhash64("shard_id"), F.lit(buckets)).cast("int").alias("bucket")),
+        new_work_dir(spark, "upsert_runs"))
     if winners.isEmpty():
         return
     touched = winners.select("bucket").distinct()
@@ -88,8 +89,9 @@ def upsert_runs(spark: SparkSession, store: str, runs: DataFrame, buckets: int =
              .groupBy("shard_id", "run_id", "written_at", "word", "bucket")
              .agg(F.sum("cnt").alias("cnt")))
     new_rows = kept.unionByName(fresh.select(*kept.columns))
-    # Cut the lineage back to the stored table before replacing its partitions.
-    replace_partitions(new_rows.checkpoint(eager=True), store, ["bucket"])
+    # Dynamic overwrite stages the new buckets and swaps them in at commit,
+    # so reading the old buckets in the same job is safe.
+    replace_partitions(new_rows, store, ["bucket"])
 
 
 def merged_counts(spark: SparkSession, store: str) -> DataFrame:

@@ -23,8 +23,25 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``rows`` into the table at ``path``, replacing exactly the
     partitions that ``rows`` holds and leaving every other partition as it
-    is.  Rerunning the same write gives the same table."""
-    (rows.write.mode("overwrite")
+    is.  Rerunning the same write gives the same table.
+
+    Rows are shuffled by the partition columns first, so each partition is
+    written by one task (one file) rather than by every task that holds some
+    of its rows.  ``rows`` may read the table it replaces: new files go to a
+    staging folder and the partitions are swapped in at commit.
+    """
+    (rows.repartition(*partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
+
+
+def materialize(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and read them back.
+
+    This cuts the lineage like a checkpoint, but the result is a file scan
+    with real size statistics, so Spark can still decide by measured size
+    whether to broadcast it in later joins.
+    """
+    rows.write.mode("errorifexists").parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
