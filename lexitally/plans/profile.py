@@ -94,24 +94,33 @@ def fold_order_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The two orders disagree only on lines where lowercasing creates ASCII
     letters from other characters (KELVIN SIGN, dotted capital I): exactly
-    the lines whose lowercased form holds more ASCII letters than the line
-    itself.  Both tokenizations run on those lines only; the global count of
-    the affected words comes from one token-folded pass over all lines.
+    the non-ASCII lines whose lowercased form holds more ASCII letters than
+    the line itself.  One pass over the lines emits, for every token, its
+    token-folded count; and for those few lines, a correction of +1 for each
+    line-folded token and -1 for each token-folded one.  One aggregate then
+    gives both counts of every word: ``cnt_token`` and ``cnt_token +
+    correction``.
     """
-    lines = lines_of(spark, tables_dir)
-    letters = F.length(F.regexp_replace(F.col("line"), "[^a-zA-Z]", ""))
-    folded_letters = F.length(F.regexp_replace(F.lower(F.col("line")), "[^a-z]", ""))
-    special = lines.where(folded_letters != letters)
-    by_line = count_alpha(special, FOLD_LINE).withColumnRenamed("cnt", "l")
-    by_token = count_alpha(special, FOLD_TOKEN).withColumnRenamed("cnt", "t")
-    delta = (by_line.join(by_token, "word", "full")
-             .select("word", (F.coalesce("l", F.lit(0)) - F.coalesce("t", F.lit(0))).alias("d"))
-             .where(F.col("d") != 0))
-    totals = count_alpha(lines, FOLD_TOKEN).join(delta.select("word"), "word", "left_semi")
-    return (delta.join(totals, "word", "left")
-            .select("word",
-                    (F.coalesce("cnt", F.lit(0)) + F.col("d")).alias("cnt_line"),
-                    F.coalesce("cnt", F.lit(0)).alias("cnt_token")))
+    line = F.col("line")
+    letters = F.length(F.regexp_replace(line, "[^a-zA-Z]", ""))
+    folded_letters = F.length(F.regexp_replace(F.lower(line), "[^a-z]", ""))
+    special = F.coalesce(line.rlike("[^\\x00-\\x7F]") & (folded_letters != letters),
+                         F.lit(False))
+
+    def tagged(tokens, fold, t, d):
+        return F.transform(tokens, lambda x: F.struct(
+            (F.lower(x) if fold else x).alias("word"), F.lit(t).alias("t"), F.lit(d).alias("d")))
+
+    by_token = alpha_tokens(line)
+    plain = tagged(by_token, True, 1, 0)
+    corrections = F.concat(tagged(alpha_tokens(F.lower(line)), False, 0, 1),
+                           tagged(by_token, True, 0, -1))
+    items = F.when(special, F.concat(plain, corrections)).otherwise(plain)
+    rows = lines_of(spark, tables_dir).select(F.explode(items).alias("i"))
+    sums = rows.groupBy(F.col("i.word").alias("word")).agg(
+        F.sum("i.t").alias("cnt_token"), F.sum("i.d").alias("d"))
+    return (sums.where(F.col("d") != 0)
+            .select("word", (F.col("cnt_token") + F.col("d")).alias("cnt_line"), "cnt_token"))
 
 
 def token_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,6 @@ remove, and counting once per list."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,22 +60,20 @@ def stop_list_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wordcount_stop_words_per_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line-folded counts once per stop list, each without its own entries.
 
-    The vocabulary is counted once; each list's result is that vocabulary
-    anti-joined with the list, and the per-list results are concatenated.
-    Spark reuses the one counting shuffle for every list.
+    The vocabulary is counted once.  Each distinct word is then repeated
+    once per list name (a generator, not a join), and one anti join on
+    ``(list_name, word)`` removes each list's own entries.
     """
     counts = count_alpha(lines_of(spark, tables_dir), FOLD_LINE)
     entries = _load_stop_words(spark, tables_dir)
-    # The names of the lists (a handful of rows of a side table) drive the union.
+    # The names of the lists (a handful of rows of a side table) become a literal array.
     names = sorted(r.list_name for r in entries.select("list_name").distinct().collect())
     if not names:
         return spark.createDataFrame([], "list_name string, word string, cnt bigint")
-    per_list = [
-        remove_stop_words(counts, entries.where(F.col("list_name") == name)
-                          .select(F.col("entry").alias("word")))
-        .select(F.lit(name).alias("list_name"), "word", "cnt")
-        for name in names]
-    return reduce(DataFrame.unionByName, per_list)
+    per_list = counts.select(F.explode(F.array(*[F.lit(n) for n in names])).alias("list_name"),
+                             "word", "cnt")
+    stops = entries.select("list_name", F.col("entry").alias("word"))
+    return remove_stop_words(per_list, stops, keys=["list_name"])
 
 
 # ---------------------------------------------------------------- reference SQL
