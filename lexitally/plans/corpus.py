@@ -151,7 +151,7 @@ def write_daily_counts(spark: SparkSession, tables_dir: str, store: str,
         files = files.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
         lines = lines.join(files.select("file_id"), "file_id", "left_semi")
     daily = by_file_attribute(file_counts(lines), files, "day")
-    replace_partitions(daily.select("word", "cnt", "day"), store, ["day"])
+    replace_partitions(daily.select("word", "cnt", "day"), store, ["day"], ["word"])
 
 
 def daily_new_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,8 +216,8 @@ def merge_file_versions(spark: SparkSession, store: str, new_files: DataFrame,
     # buckets in at commit, so reading the old buckets here is safe and a
     # failed run leaves the store as it was.  Counts go first: a rerun after
     # a stop between the two writes recomputes the same change.
-    replace_partitions(new_counts, counts_path, ["bucket"])
-    replace_partitions(new_versions, versions_path, ["bucket"])
+    replace_partitions(new_counts, counts_path, ["bucket"], ["path", "word"])
+    replace_partitions(new_versions, versions_path, ["bucket"], ["path"])
 
 
 def current_counts(spark: SparkSession, store: str) -> DataFrame:

@@ -44,7 +44,7 @@ def count_by_source(docs: DataFrame, folder: str) -> DataFrame:
     per source (a partition of ``folder``), and merge the stored shard tables
     into one count per word."""
     shards = count_alpha(docs, FOLD_TOKEN, keys=["source"])
-    (shards.repartition("source").write.mode("errorifexists")
+    (shards.repartitionByRange("source", "word").write.mode("errorifexists")
      .partitionBy("source").parquet(folder))
     stored = docs.sparkSession.read.parquet(folder)
     return merge_counts(stored.select("word", "cnt"))

@@ -91,7 +91,7 @@ def upsert_runs(spark: SparkSession, store: str, runs: DataFrame, buckets: int =
     new_rows = kept.unionByName(fresh.select(*kept.columns))
     # Dynamic overwrite stages the new buckets and swaps them in at commit,
     # so reading the old buckets in the same job is safe.
-    replace_partitions(new_rows, store, ["bucket"])
+    replace_partitions(new_rows, store, ["bucket"], ["shard_id", "word"])
 
 
 def merged_counts(spark: SparkSession, store: str) -> DataFrame:

@@ -20,17 +20,19 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str],
+                       spread_by: Sequence[str] = ()) -> None:
     """Write ``rows`` into the table at ``path``, replacing exactly the
     partitions that ``rows`` holds and leaving every other partition as it
     is.  Rerunning the same write gives the same table.
 
-    Rows are shuffled by the partition columns first, so each partition is
-    written by one task (one file) rather than by every task that holds some
-    of its rows.  ``rows`` may read the table it replaces: new files go to a
-    staging folder and the partitions are swapped in at commit.
+    Rows are range-partitioned on the partition columns and then on
+    ``spread_by``: small partitions share a writer task, and a partition
+    holding a large share of the rows is split over several tasks instead of
+    being written by one.  ``rows`` may read the table it replaces: new files
+    go to a staging folder and the partitions are swapped in at commit.
     """
-    (rows.repartition(*partition_by).write.mode("overwrite")
+    (rows.repartitionByRange(*partition_by, *spread_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))

@@ -10,13 +10,12 @@ from lexitally.sources.stop_words import (
 from lexitally.sources.tables import SCHEMAS, read_table, read_text_table, table_path
 from lexitally.sources.text import (
     corpus_lines,
-    lines_with_files,
     read_text_files,
     scan_text_lines,
 )
 
 __all__ = [
-    "SCHEMAS", "UnknownStopList", "corpus_lines", "lines_with_files",
+    "SCHEMAS", "UnknownStopList", "corpus_lines",
     "load_stop_words", "parse_count_lines", "read_stop_file", "read_table",
     "read_text_files", "read_text_table", "scan_text_lines", "stop_words_of",
     "table_path",

@@ -27,14 +27,6 @@ def read_text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     return lines
 
 
-def lines_with_files(spark: SparkSession, tables_dir: str,
-                     file_columns: Sequence[str] = ("corpus",)) -> DataFrame:
-    """Every text_lines row joined to the named columns of its file."""
-    lines = read_text_table(spark, tables_dir, "text_lines")
-    files = read_table(spark, tables_dir, "text_files").select("file_id", *file_columns)
-    return lines.join(files, "file_id")
-
-
 def scan_text_lines(spark: SparkSession, tables_dir: str, corpus: str = "poetry") -> DataFrame:
     """All lines of the files of one corpus, with each line's file path and
     position: ``file_id, path, line_no, line``.  The corpus filter is pushed
