@@ -155,17 +155,24 @@ def approx_heavy_hitters(spark: SparkSession, tables_dir: str,
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
     """One row per file: its line count and two independent 64-bit XOR sums
-    of hashes of (position, line).  Positions are computed per block of
-    line numbers so a huge file is spread over many tasks; the XOR sums are
-    combined map-side.  Two files get equal fingerprints when their lines
-    are equal position by position (with a 2^-128 chance of a collision
-    otherwise)."""
-    ranked = positions_in_group(lines.select("file_id", "line_no", "line"), ["file_id"], "line_no")
-    parts = [F.col("pos"), F.col("line").isNull(), F.coalesce(F.col("line"), F.lit(""))]
+    of hashes of (position, line).
+
+    Each line is reduced to two 64-bit content hashes before anything is
+    shuffled, so only ids and hashes move, never the text.  Positions are
+    computed per block of line numbers, so a huge file is spread over many
+    tasks, and the XOR sums are combined map-side.  Two files get equal
+    fingerprints when their lines are equal position by position (NULL
+    equal to NULL); unequal files collide with a chance of about 2^-128.
+    """
+    content = [F.col("line").isNull(), F.coalesce(F.col("line"), F.lit(""))]
+    hashed = lines.select("file_id", "line_no",
+                          F.xxhash64(F.lit(1), *content).alias("c1"),
+                          F.xxhash64(F.lit(2), *content).alias("c2"))
+    ranked = positions_in_group(hashed, ["file_id"], "line_no")
     return ranked.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64(F.lit(1), *parts)).alias("h1"),
-        F.bit_xor(F.xxhash64(F.lit(2), *parts)).alias("h2"))
+        F.bit_xor(F.xxhash64(F.col("pos"), F.col("c1"))).alias("h1"),
+        F.bit_xor(F.xxhash64(F.col("pos"), F.col("c2"))).alias("h2"))
 
 
 def duplicate_groups(lines: DataFrame) -> DataFrame:
