@@ -176,8 +176,8 @@ def count_feed_words(spark: SparkSession, feed_path: str, changelog: str, checkp
 
 
 def count_feed_windows(spark: SparkSession, feed_path: str, changelog: str, checkpoint: str,
-                       available_now: bool = True) -> None:
-    """Running word counts per 10-minute window of production time.
+                       available_now: bool = True, closed_only: bool = False) -> None:
+    """Word counts per 10-minute window of production time.
 
     The watermark runs on ``least(produced_at, ingested_at)`` with a 30
     minute delay.  A message that counts arrives at most 30 minutes after it
@@ -187,6 +187,14 @@ def count_feed_windows(spark: SparkSession, feed_path: str, changelog: str, chec
     dropped once the feed has moved 30 minutes past its end, when no message
     that counts can reach it any more.
 
+    By default the running counts are kept in a changelog (update mode).
+    With ``closed_only`` each group is written once, in append mode, when
+    the watermark passes it: ``changelog`` then receives final rows only,
+    ``slot_start, window_start, word, cnt``.  A window's rows are all there
+    after the first micro-batch that follows the feed passing 30 minutes
+    after its end (each micro-batch applies the watermark reached by the
+    ones before it).
+
     This relies on the feed arriving in ``ingested_at`` order across
     micro-batches (within one batch order does not matter): ``ingested_at``
     is the time the feed received the message.
@@ -198,10 +206,13 @@ def count_feed_windows(spark: SparkSession, feed_path: str, changelog: str, chec
     tokens = alpha_words(feed, FOLD_TOKEN,
                          keep=[F.window("seen", WINDOW).alias("slot"),
                                window_start("produced_at").alias("window_start")])
-    updates = (tokens.groupBy("slot", "window_start", "word").count()
-               .select(F.col("slot.start").alias("slot_start"), "window_start", "word",
-                       F.col("count").alias("cnt")))
-    run_to_changelog(updates, changelog, checkpoint, available_now)
+    counts = (tokens.groupBy("slot", "window_start", "word").count()
+              .select(F.col("slot.start").alias("slot_start"), "window_start", "word",
+                      F.col("count").alias("cnt")))
+    if closed_only:
+        run_to_table(counts, changelog, checkpoint, available_now)
+    else:
+        run_to_changelog(counts, changelog, checkpoint, available_now)
 
 
 def count_feed_sources(spark: SparkSession, feed_path: str, changelog: str, checkpoint: str,

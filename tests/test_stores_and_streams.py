@@ -144,3 +144,28 @@ def test_deliver_requests_and_restart(spark, data_dir, scratch):
     again = deliver_requests(spark, folder, locate)
     assert {d.request_id for d in again if d.status == "already_delivered"} == \
         {d.request_id for d in delivered}
+
+
+def test_closed_windows_are_final(spark, data_dir, scratch):
+    pieces = _split_feed(data_dir, scratch, 3)
+    # Arrivals seen before the last micro-batch set the watermark it applies.
+    earlier = pq.read_table(pieces[0]).column("ingested_at").to_pylist() + \
+        pq.read_table(pieces[1]).column("ingested_at").to_pylist()
+    cutoff = max(earlier)
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    closed, ck = f"{scratch}/closed", f"{scratch}/ck"
+    for i, piece in enumerate(pieces):
+        os.rename(piece, f"{inbox}/part-{i}.parquet")
+        feed.count_feed_windows(spark, inbox, closed, ck, closed_only=True)
+    emitted = (spark.read.parquet(closed).groupBy("window_start", "word")
+               .agg(F.sum("cnt").alias("cnt")))
+    final = feed.streaming_windowed_wordcount(spark, f"{data_dir}/odd")
+    # Windows ending 30 minutes (plus a margin) before that watermark's arrivals are closed.
+    closed_final = final.where(
+        F.col("window_start") + F.expr("INTERVAL 45 MINUTES") < F.lit(cutoff).cast("timestamp"))
+    assert closed_final.count() > 0
+    emitted_closed = emitted.join(closed_final.select("window_start").distinct(), "window_start")
+    assert _set(emitted_closed.select("window_start", "word", "cnt")) == _set(closed_final)
+    # Nothing emitted is ever a partial count.
+    assert emitted.join(final, ["window_start", "word", "cnt"], "left_anti").count() == 0
