@@ -14,7 +14,6 @@ from lexitally.operators.ranking import top_k
 from lexitally.plans.corpus import FILE_TOKENS_SQL, file_counts
 from lexitally.plans.wordcount import (
     CASED,
-    FOLD_LINE,
     FOLD_TOKEN,
     WORDCOUNT_BOUNDARY_SQL,
     WORDCOUNT_CASED_SQL,

@@ -9,7 +9,6 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from conftest import as_dict, lines_df
 from lexitally.operators.counting import merge_counts

@@ -6,7 +6,6 @@ from __future__ import annotations
 import json
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from lexitally.operators.positions import global_positions, positions_in_group
