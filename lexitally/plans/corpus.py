@@ -1,11 +1,11 @@
 """Word counts broken down by file, corpus and day, and stores of counts
 that are kept up to date as files are added.
 
-Counting always happens per ``(file_id, word)`` first.  Only then are the
-per-file counts joined to the file table for the corpus, date or version.
-This way the raw lines are never shuffled by file (one file may hold a large
-share of all lines), and the join sees one row per distinct word of a file
-instead of one per token.
+The raw lines are never shuffled by file (one file may hold a large share
+of all lines).  A file table of checked, bounded size is broadcast to the
+lines and one aggregate counts per attribute and word.  A larger one is
+joined only after counting per ``(file_id, word)``, so the join sees one row
+per distinct word of a file instead of one per token.
 """
 
 from __future__ import annotations
@@ -37,10 +37,32 @@ def by_file_attribute(per_file: DataFrame, files: DataFrame, attribute: str) ->
                         .select(attribute, "word", "cnt"), keys=[attribute])
 
 
+# Largest file table (in rows) that is broadcast to the lines; about 30 MB
+# for an id, a short attribute and hash-table overhead.
+BROADCAST_FILE_ROWS = 1_000_000
+
+
+def counts_by_file_attribute(lines: DataFrame, files: DataFrame, attribute: str,
+                             max_broadcast_rows: int = BROADCAST_FILE_ROWS) -> DataFrame:
+    """Token-folded counts per ``attribute`` of each line's file.
+
+    The file table's size is checked first.  Within the bound it is
+    broadcast to the lines, and a single aggregate counts
+    ``(attribute, word)``, with no shuffle of the lines.  Beyond it, lines
+    are counted per ``(file_id, word)`` and only those counts are joined to
+    the file table.
+    """
+    attrs = files.select("file_id", attribute)
+    if attrs.count() <= max_broadcast_rows:
+        tagged = lines.join(F.broadcast(attrs), "file_id")
+        return count_alpha(tagged, FOLD_TOKEN, keys=[attribute])
+    return by_file_attribute(file_counts(lines), attrs, attribute)
+
+
 def corpus_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token-folded counts per corpus: ``corpus, word, cnt``."""
     files = read_table(spark, tables_dir, "text_files")
-    return by_file_attribute(file_counts(lines_of(spark, tables_dir)), files, "corpus")
+    return counts_by_file_attribute(lines_of(spark, tables_dir), files, "corpus")
 
 
 # ---------------------------------------------------------------- registered jobs
@@ -150,7 +172,7 @@ def write_daily_counts(spark: SparkSession, tables_dir: str, store: str,
     if days is not None:
         files = files.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
         lines = lines.join(files.select("file_id"), "file_id", "left_semi")
-    daily = by_file_attribute(file_counts(lines), files, "day")
+    daily = counts_by_file_attribute(lines, files, "day")
     replace_partitions(daily.select("word", "cnt", "day"), store, ["day"], ["word"])
 
 
