@@ -65,7 +65,9 @@ def test_broadcast_and_per_file_paths_agree(spark, data_dir):
     folder = f"{data_dir}/odd"
     lines = lines_of(spark, folder)
     files = read_table(spark, folder, "text_files")
-    small = sorted(tuple(r) for r in counts_by_file_attribute(lines, files, "corpus").collect())
-    large = sorted(tuple(r) for r in counts_by_file_attribute(lines, files, "corpus",
-                                                             max_broadcast_rows=0).collect())
-    assert small == large
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: (r[0] is None, r[0] or "", r[1]))
+
+    small = rows(counts_by_file_attribute(lines, files, "corpus"))
+    large = rows(counts_by_file_attribute(lines, files, "corpus", max_broadcast_rows=0))
+    assert small and small == large
