@@ -53,3 +53,25 @@ def test_missing_input_fails(spark, inputs):
 def test_option_for_another_job_is_refused(inputs):
     with pytest.raises(SystemExit):
         cli.parse_args(["wordcount_cased", "x", "--output", "y", "--stop-words", "s"])
+
+
+def test_tables_input_matches_the_job(spark, data_dir, tmp_path):
+    from lexitally.plans.wordcount import wordcount_stop_words
+
+    folder = f"{data_dir}/sf0.001"
+    out = str(tmp_path / "out")
+    assert cli.main(["wordcount_stop_words", "--tables", folder, "--stop-list", "extended",
+                     "--output", out]) == 0
+    lines = _lines(out)
+    expected = {r.word: r.cnt for r in wordcount_stop_words(spark, folder).collect()}
+    assert len(lines) == len(expected)
+    words = [line.rsplit("\t", 1)[0] for line in lines]
+    assert words == sorted(words, key=lambda w: w.encode())
+    assert {w: int(line.rsplit("\t", 1)[1]) for w, line in zip(words, lines)} == expected
+
+
+def test_tables_and_paths_are_exclusive():
+    with pytest.raises(SystemExit):
+        cli.parse_args(["wordcount_cased", "x", "--tables", "t", "--output", "y"])
+    with pytest.raises(SystemExit):
+        cli.parse_args(["wordcount_cased", "--corpus", "poetry", "x", "--output", "y"])
