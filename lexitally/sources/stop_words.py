@@ -15,13 +15,15 @@ class UnknownStopList(ValueError):
 
 
 def load_stop_words(spark: SparkSession, tables_dir: str,
-                    lists: Sequence[str] | None = None) -> DataFrame:
+                    lists: Sequence[str] | None = None, distinct: bool = True) -> DataFrame:
     """Every stop list as a set of verbatim entries: ``list_name, entry``.
 
     Entries are kept exactly as stored -- no trimming, case folding or
     pattern meaning -- so ``'wam'`` and ``'wam '`` are two entries and the
     empty string is an entry.  A repeated entry gives one row and a NULL entry
-    none.  Naming a list that does not exist is an error.
+    none.  Naming a list that does not exist is an error.  With ``distinct``
+    false repeated entries are kept, for uses such as an anti join where
+    they act once anyway.
     """
     table = read_table(spark, tables_dir, "stop_lists")
     if lists is not None:
@@ -32,13 +34,13 @@ def load_stop_words(spark: SparkSession, tables_dir: str,
         missing = [name for name in wanted if name not in found]
         if missing:
             raise UnknownStopList(f"stop list(s) not found: {missing}")
-    return (table.where(F.col("entry").isNotNull())
-            .select("list_name", "entry").distinct())
+    entries = table.where(F.col("entry").isNotNull()).select("list_name", "entry")
+    return entries.distinct() if distinct else entries
 
 
 def stop_words_of(spark: SparkSession, tables_dir: str, list_name: str) -> DataFrame:
     """The entries of one list as a one-column table ``word``."""
-    return (load_stop_words(spark, tables_dir, [list_name])
+    return (load_stop_words(spark, tables_dir, [list_name], distinct=False)
             .select(F.col("entry").alias("word")))
 
 
