@@ -37,6 +37,7 @@ from lexitally.sources.tables import SCHEMAS, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 WINDOW = "10 minutes"
 WINDOW_SECONDS = 600
@@ -60,6 +61,9 @@ def use_disk_state(spark: SparkSession) -> None:
     current = spark.conf.get(STATE_STORE_KEY, None)
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_STORE_KEY, ROCKSDB)
+        # Commit each micro-batch as a changelog of its state changes rather
+        # than a full snapshot.
+        spark.conf.set(CHANGELOG_KEY, "true")
 
 
 def read_feed(spark: SparkSession, feed_path: str, files_per_batch: int | None = None) -> DataFrame:
