@@ -88,7 +88,7 @@ def _split_feed(data_dir, scratch, pieces=3):
     return paths
 
 
-@pytest.mark.parametrize("job", ["words", "windows", "sources", "ingest"])
+@pytest.mark.parametrize("job", ["words", "windows", "sources", "ingest", "quarantine"])
 def test_stream_resumes_without_double_counting(spark, data_dir, scratch, job):
     pieces = _split_feed(data_dir, f"{scratch}", 3)
     inbox = f"{scratch}/inbox"
@@ -99,6 +99,7 @@ def test_stream_resumes_without_double_counting(spark, data_dir, scratch, job):
         "windows": lambda: feed.count_feed_windows(spark, inbox, out, ck),
         "sources": lambda: feed.count_feed_sources(spark, inbox, out, ck),
         "ingest": lambda: feed.ingest_feed(spark, inbox, out, ck),
+        "quarantine": lambda: feed.quarantine_feed(spark, inbox, out, ck),
     }[job]
     for i, piece in enumerate(pieces):
         os.rename(piece, f"{inbox}/part-{i}.parquet")
@@ -114,6 +115,9 @@ def test_stream_resumes_without_double_counting(spark, data_dir, scratch, job):
     elif job == "sources":
         got = feed.current_values(spark, out, ["source", "hour_start"], ["n_messages", "n_tokens"])
         expected = feed.streaming_source_activity(spark, odd)
+    elif job == "quarantine":
+        got = spark.read.parquet(out)
+        expected = feed.feed_quarantine(spark, odd)
     else:
         got = spark.read.parquet(out)
         expected = feed.feed_ingest(spark, odd)
@@ -146,6 +150,31 @@ def test_deliver_requests_and_restart(spark, data_dir, scratch):
         {d.request_id for d in delivered}
 
 
+def test_leftover_output_is_blocked_and_untouched(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    root = f"{scratch}/results"
+
+    def locate(output):
+        return root + "/" + output.split("://", 1)[-1]
+
+    accepted = [r for r in validate_rows(spark, folder) if r.accepted]
+    target = locate(accepted[0].output)
+    os.makedirs(target)
+    with open(f"{target}/part-00000", "w") as handle:
+        handle.write("partial\n")  # made up: what a stopped write could leave behind
+    outcomes = {d.request_id: d for d in deliver_requests(spark, folder, locate)}
+    assert outcomes[accepted[0].request_id].status == "blocked"
+    assert sorted(os.listdir(target)) == ["part-00000"]
+    assert open(f"{target}/part-00000").read() == "partial\n"
+    assert all(outcomes[r.request_id].status == "delivered" for r in accepted[1:])
+
+
+def validate_rows(spark, folder):
+    from lexitally.plans.requests import checked_requests
+
+    return checked_requests(spark, folder).select("request_id", "accepted", "output").collect()
+
+
 def test_closed_windows_are_final(spark, data_dir, scratch):
     pieces = _split_feed(data_dir, scratch, 3)
     # Arrivals seen before the last micro-batch set the watermark it applies.
