@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.counting import merge_counts
 from lexitally.operators.ranking import most_frequent, top_k_per_group
-from lexitally.plans.wordcount import CASED, FOLD_TOKEN, alpha_sql, count_alpha, lines_of
+from lexitally.plans.wordcount import CASED, FOLD_TOKEN, alpha_sql, alpha_words, count_alpha, lines_of
 from lexitally.session import new_work_dir
 from lexitally.sinks.stored import materialize, read_stored, replace_partitions
 from lexitally.sources.tables import read_table
@@ -125,19 +125,26 @@ def vocabulary_per_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.coalesce("n_words", F.lit(0)).alias("n_words"))
 
 
-def approx_vocabulary_size(spark: SparkSession, tables_dir: str,
-                           lg_config_k: int = 14) -> DataFrame:
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str, lg_config_k: int = 14,
+                           max_broadcast_rows: int = BROADCAST_FILE_ROWS) -> DataFrame:
     """Estimated distinct words of every corpus with at least one token.
 
-    Each file's words are folded into a HyperLogLog sketch (2^14 buckets,
-    about 0.8% relative error); sketches of a corpus's files are unioned and
-    estimated.  Only sketches cross the network, never the words.
+    Words are folded into HyperLogLog sketches (2^14 buckets, about 0.8 %
+    relative error) as they are tokenized; each task sends one partial sketch
+    per group, and no word crosses the network.  A file table of checked size
+    is broadcast and sketches are built per corpus; beyond the bound they are
+    built per file and unioned per corpus after joining the file table.
     """
     files = read_table(spark, tables_dir, "text_files").select("file_id", "corpus")
-    tokens = count_alpha(lines_of(spark, tables_dir), FOLD_TOKEN, keys=["file_id"])
-    sketches = tokens.groupBy("file_id").agg(F.hll_sketch_agg("word", lg_config_k).alias("s"))
-    per_corpus = (sketches.join(files, "file_id").groupBy("corpus")
-                  .agg(F.hll_union_agg("s").alias("s")))
+    lines = lines_of(spark, tables_dir)
+    if files.count() <= max_broadcast_rows:
+        tokens = alpha_words(lines.join(F.broadcast(files), "file_id"), FOLD_TOKEN, keep=["corpus"])
+        per_corpus = tokens.groupBy("corpus").agg(F.hll_sketch_agg("word", lg_config_k).alias("s"))
+    else:
+        tokens = alpha_words(lines, FOLD_TOKEN, keep=["file_id"])
+        sketches = tokens.groupBy("file_id").agg(F.hll_sketch_agg("word", lg_config_k).alias("s"))
+        per_corpus = (sketches.join(files, "file_id").groupBy("corpus")
+                      .agg(F.hll_union_agg("s").alias("s")))
     return per_corpus.select("corpus", F.hll_sketch_estimate("s").cast("double").alias("n_words"))
 
 

@@ -70,10 +70,13 @@ def test_approx_vocabulary_within_five_percent(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     exact = {r.corpus: r.n_words for r in vocabulary_per_corpus(spark, folder).collect()
              if r.n_words > 0}
-    approx = {r.corpus: r.n_words for r in approx_vocabulary_size(spark, folder).collect()}
-    assert approx.keys() == exact.keys()
-    for name, n in exact.items():
-        assert abs(approx[name] - n) <= 0.05 * n
+    for bound in (None, 0):  # the broadcast path, then the per-file path
+        job = approx_vocabulary_size(spark, folder) if bound is None else \
+            approx_vocabulary_size(spark, folder, max_broadcast_rows=bound)
+        approx = {r.corpus: r.n_words for r in job.collect()}
+        assert approx.keys() == exact.keys()
+        for name, n in exact.items():
+            assert abs(approx[name] - n) <= 0.05 * n
 
 
 def test_json_sink_lines_decode_back(spark, data_dir):
