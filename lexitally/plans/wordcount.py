@@ -84,7 +84,7 @@ def count_alpha(lines: DataFrame, case: str = FOLD_TOKEN, keys: Sequence[str] =
     """Counts of ASCII-letter words in case mode ``case``, optionally without
     the words of ``stop_words`` (a table with column ``word``; with ``keys``
     it also carries the key columns, one list per key).  Stop words are
-    removed before counting so they are never shuffled."""
+    removed before counting, so they never reach the count's shuffle."""
     tokens = alpha_words(lines, case, keys)
     if stop_words is not None:
         tokens = remove_stop_words(tokens, stop_words, keys)
