@@ -112,3 +112,29 @@ def test_most_used_is_the_maximum(lines):
     best = max(counts.items(), key=lambda wc: (wc[1], [-b for b in wc[0].encode()]))
     top = wordcount.most_used(lines).first()
     assert (top.word, top.cnt) == (min(w for w, c in counts.items() if c == best[1]), best[1])
+
+
+def formatted_plan(df) -> str:
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode="formatted")
+    return buffer.getvalue()
+
+
+def test_corpus_counts_never_shuffle_lines_by_file(spark, data_dir):
+    plan = plan_of(corpus.wordcount_per_corpus(spark, f"{data_dir}/sf0.001"))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning(file_id" not in plan
+
+
+def test_duplicate_detection_moves_no_text(spark, data_dir):
+    plan = formatted_plan(profile.duplicate_files(spark, f"{data_dir}/sf0.001"))
+    sections = plan.split("\n\n")
+    exchanges = [s for s in sections if s.lstrip().startswith("(") and " Exchange" in s.split("\n")[0]]
+    assert exchanges
+    for section in exchanges:
+        inputs = [line for line in section.split("\n") if line.startswith("Input")]
+        assert inputs and not any("line#" in line for line in inputs)
