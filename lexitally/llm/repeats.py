@@ -102,8 +102,9 @@ def repeated_passages(documents: DataFrame, space: Workspace, length: int = LENG
 
     windows = space.keep(texts.join(seeds, "doc_id")
                          .mapInArrow(extend, "one bigint, two int, doc_id bigint, start int"), "windows")
-    earliest = (windows.groupBy("one", "two").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                .where("a < b").select("one", "two", "a"))
+    # Stored, so that the shuffle files of this step are gone before the next one.
+    earliest = space.keep(windows.groupBy("one", "two").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+                          .where("a < b").select("one", "two", "a"), "earliest")
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +120,7 @@ def repeated_passages(documents: DataFrame, space: Workspace, length: int = LENG
     spans = space.keep(windows.join(earliest, ["one", "two"]).where("doc_id > a").groupBy("doc_id")
                        .agg(F.collect_list("start").alias("starts"))
                        .mapInArrow(join_up, "doc_id bigint, spans array<struct<start:int,n_words:int>>"), "spans")
-    space.drop("seeds", "windows")
+    space.drop("seeds", "windows", "earliest")
     return spans
 
 
