@@ -194,7 +194,8 @@ def leaf_buckets(sets: DataFrame, space: Workspace) -> DataFrame:
     rows = sets.withColumn("bucket", F.explode("buckets")).drop("buckets", "one", "two")
     leaves = None
     for level in range(LEVELS + 1):
-        shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+        # Stored first, so that Spark can split the join at a very large bucket.
+        shared = space.keep(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), f"shared{level}")
         rows = space.keep(rows.join(shared, "bucket"), f"level{level}")
         large = rows.where(F.col("n") > SMALL)
         # Mean similarity: how often two members agree in one of four sketch bytes.

@@ -71,8 +71,9 @@ def repeated_passages(documents: DataFrame, space: Workspace, length: int = LENG
                 ["anchor", "doc_id", "place"])
 
     places = texts.mapInArrow(anchors, "anchor bigint, doc_id bigint, place int")
-    shared = (places.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-              .where("a < b").select("anchor"))
+    # Stored first, so that Spark can split the join at a very common anchor.
+    shared = space.keep(places.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+                        .where("a < b").select("anchor"), "shared")
     seeds = space.keep(places.join(shared, "anchor").groupBy("doc_id")
                        .agg(F.collect_list("place").alias("places")), "seeds")
 
@@ -120,7 +121,7 @@ def repeated_passages(documents: DataFrame, space: Workspace, length: int = LENG
     spans = space.keep(windows.join(earliest, ["one", "two"]).where("doc_id > a").groupBy("doc_id")
                        .agg(F.collect_list("start").alias("starts"))
                        .mapInArrow(join_up, "doc_id bigint, spans array<struct<start:int,n_words:int>>"), "spans")
-    space.drop("seeds", "windows", "earliest")
+    space.drop("shared", "seeds", "windows", "earliest")
     return spans
 
 
