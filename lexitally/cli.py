@@ -14,7 +14,8 @@ JOB is one of ``wordcount_boundary``, ``wordcount_fold_line``,
 ``--tables`` the lines come from the ``text_lines`` table of that folder
 instead, all of them or those of the named corpora (a corpus named twice is
 read twice), and ``--stop-list`` names a list of the ``stop_lists`` table.  The
-result is written to DIR, which must not exist, as LF-terminated lines in
+result is written to DIR, which must not exist (``most_used_word`` prints its
+result if DIR is missing), as LF-terminated lines in
 word order: ``word<TAB>count`` for the first three jobs, a JSON-quoted word,
 a tab and the count for the others.  The exit status is 0 on success and 1
 on any failure.
@@ -31,9 +32,9 @@ from lexitally.operators.ranking import most_frequent
 from lexitally.plans.requests import FORMAT_OF_JOB
 from lexitally.plans.wordcount import CASED, FOLD_TOKEN, count_alpha, count_boundary, count_fold_line
 from lexitally.session import build_session
-from lexitally.sinks.text import write_counts
+from lexitally.sinks.text import render_counts, write_counts
 from lexitally.sources.stop_words import read_stop_file, stop_words_of
-from lexitally.sources.tables import read_text_table
+from lexitally.sources.tables import read_table
 from lexitally.sources.text import corpus_lines, read_text_files
 
 
@@ -63,7 +64,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--corpus", action="append",
                         help="with --tables: read only this corpus (repeatable)")
     parser.add_argument("--stop-list", help="with --tables: a list of the stop_lists table")
-    parser.add_argument("--output", required=True, help="new output folder")
+    parser.add_argument("--output", help="new output folder; most_used_word prints its result without one")
     parser.add_argument("--case-sensitive", action="store_true",
                         help="do not lowercase lines (line-folding jobs only)")
     parser.add_argument("--stop-words", help="stop-list file, one literal entry per line")
@@ -72,6 +73,10 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
         parser.error("give either input paths or --tables")
     if (args.corpus or args.stop_list) and not args.tables:
         parser.error("--corpus and --stop-list apply with --tables only")
+    if args.stop_words and args.stop_list:
+        parser.error("give either --stop-words or --stop-list")
+    if not args.output and args.job != "most_used_word":
+        parser.error("--output is required: only most_used_word prints its result")
     if (args.stop_words or args.stop_list) and args.job != "wordcount_stop_words":
         parser.error("stop words apply to wordcount_stop_words only")
     if args.case_sensitive and args.job not in ("wordcount_fold_line", "wordcount_stop_words"):
@@ -85,14 +90,21 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.tables:
             lines = (corpus_lines(spark, args.tables, args.corpus) if args.corpus
-                     else read_text_table(spark, args.tables, "text_lines"))
-            stop = (stop_words_of(spark, args.tables, args.stop_list) if args.stop_list
-                    else None)
+                     else read_table(spark, args.tables, "text_lines"))
+            known = {r.corpus for r in read_table(spark, args.tables, "text_files")
+                     .select("corpus").distinct().collect()}
+            if unknown := sorted(set(args.corpus or ()) - known):
+                raise ValueError(f"unknown corpus: {', '.join(unknown)}")
         else:
             lines = read_text_files(spark, args.paths)
-            stop = read_stop_file(spark, args.stop_words) if args.stop_words else None
+        stop = (stop_words_of(spark, args.tables, args.stop_list) if args.stop_list
+                else read_stop_file(spark, args.stop_words) if args.stop_words else None)
         counts = run_job(args.job, lines, args.case_sensitive, stop)
-        write_counts(counts, args.output, FORMAT_OF_JOB[args.job])
+        if args.output:
+            write_counts(counts, args.output, FORMAT_OF_JOB[args.job])
+        else:
+            for row in render_counts(counts, FORMAT_OF_JOB[args.job]).collect():  # one row at most
+                print(row.line)
     except Exception as err:  # any failure is reported and gives exit status 1
         print(f"lexitally: {args.job} failed: {err}", file=sys.stderr)
         return 1

@@ -15,7 +15,8 @@ ALPHA = "[a-zA-Z]+"
 # A word run: letters or digits followed by letters, digits or combining
 # marks, or a run of underscores, repeated; plus the spaces, tabs, vertical
 # tabs and form feeds touching it.  Group 1 is the run without that space.
-WORD_RUN = r"[ \t\x0B\f]*((?:[\p{L}\p{Nd}][\p{L}\p{Nd}\p{Mn}]*|_+)+)[ \t\x0B\f]*"
+# All repetitions are possessive: others need stack space for long runs.
+WORD_RUN = r"[ \t\x0B\f]*+((?:[\p{L}\p{Nd}][\p{L}\p{Nd}\p{Mn}]*+|_++)++)[ \t\x0B\f]*+"
 
 # Line terminators cut a line into pieces; no token spans them.
 LINE_BREAK = r"[\r\n]"

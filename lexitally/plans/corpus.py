@@ -2,10 +2,8 @@
 that are kept up to date as files are added.
 
 The raw lines are never shuffled by file (one file may hold a large share
-of all lines).  A file table of checked, bounded size is broadcast to the
-lines and one aggregate counts per attribute and word.  A larger one is
-joined only after counting per ``(file_id, word)``, so the join sees one row
-per distinct word of a file instead of one per token.
+of all lines): they are counted per ``(file_id, word)``, and only those counts
+are joined to the file table.
 """
 
 from __future__ import annotations
@@ -14,10 +12,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lexitally.operators.counting import merge_counts
 from lexitally.operators.ranking import most_frequent, top_k_per_group
-from lexitally.plans.wordcount import CASED, FOLD_TOKEN, alpha_sql, alpha_words, count_alpha, lines_of
+from lexitally.plans.wordcount import (
+    CASED,
+    FOLD_TOKEN,
+    alpha_sql,
+    alpha_words,
+    count_alpha,
+    count_boundary,
+    lines_of,
+)
 from lexitally.session import new_work_dir
 from lexitally.sinks.stored import materialize, read_stored, replace_partitions
 from lexitally.sources.tables import read_table
@@ -37,26 +44,10 @@ def by_file_attribute(per_file: DataFrame, files: DataFrame, attribute: str) ->
                         .select(attribute, "word", "cnt"), keys=[attribute])
 
 
-# Largest file table (in rows) that is broadcast to the lines; about 30 MB
-# for an id, a short attribute and hash-table overhead.
-BROADCAST_FILE_ROWS = 1_000_000
-
-
-def counts_by_file_attribute(lines: DataFrame, files: DataFrame, attribute: str,
-                             max_broadcast_rows: int = BROADCAST_FILE_ROWS) -> DataFrame:
-    """Token-folded counts per ``attribute`` of each line's file.
-
-    The file table's size is checked first.  Within the bound it is
-    broadcast to the lines, and a single aggregate counts
-    ``(attribute, word)``, with no shuffle of the lines.  Beyond it, lines
-    are counted per ``(file_id, word)`` and only those counts are joined to
-    the file table.
-    """
-    attrs = files.select("file_id", attribute)
-    if attrs.count() <= max_broadcast_rows:
-        tagged = lines.join(F.broadcast(attrs), "file_id")
-        return count_alpha(tagged, FOLD_TOKEN, keys=[attribute])
-    return by_file_attribute(file_counts(lines), attrs, attribute)
+def counts_by_file_attribute(lines: DataFrame, files: DataFrame, attribute: str) -> DataFrame:
+    """Token-folded counts per ``attribute`` of each line's file.  Lines are
+    counted per ``(file_id, word)`` and only those counts meet the file table."""
+    return by_file_attribute(file_counts(lines), files, attribute)
 
 
 def corpus_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,6 +56,14 @@ def corpus_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts_by_file_attribute(lines_of(spark, tables_dir), files, "corpus")
 
 
+def _file_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "text_files").select("file_id", F.to_date("added_at").alias("day"))
+
+
+def _counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return counts_by_file_attribute(lines_of(spark, tables_dir), _file_days(spark, tables_dir), "day")
+
+
 # ---------------------------------------------------------------- registered jobs
 
 def wordcount_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,6 +86,31 @@ def most_used_word_per_corpus(spark: SparkSession, tables_dir: str) -> DataFrame
     return most_frequent(corpus_counts(spark, tables_dir), ["corpus"])
 
 
+def most_used_word_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent word of the files added on each UTC day."""
+    return most_frequent(_counts_by_day(spark, tables_dir), ["day"])
+
+
+def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day with new files: their tokens, how many of their words no earlier day
+    brought, and how many different words there are so far."""
+    counts = _counts_by_day(spark, tables_dir)
+    first = (counts.groupBy("word").agg(F.min("day").alias("day"))
+             .groupBy("day").agg(F.count(F.lit(1)).alias("new_words")))
+    tokens = counts.groupBy("day").agg(F.sum("cnt").alias("n_tokens"))
+    days = _file_days(spark, tables_dir).select("day").distinct()
+    so_far = Window.orderBy("day")  # one row per day
+    return (days.join(tokens, "day", "left").join(first, "day", "left")
+            .select("day", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_tokens", "new_words")))
+            .withColumn("total_words", F.sum("new_words").over(so_far)))
+
+
+def wordcount_boundary_per_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every word, number and punctuation token of each corpus."""
+    files = read_table(spark, tables_dir, "text_files")
+    return by_file_attribute(count_boundary(lines_of(spark, tables_dir), ["file_id"]), files, "corpus")
+
+
 def relative_frequency_by_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word's share of its corpus's tokens (corpora that are not NULL).
 
@@ -125,27 +149,17 @@ def vocabulary_per_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.coalesce("n_words", F.lit(0)).alias("n_words"))
 
 
-def approx_vocabulary_size(spark: SparkSession, tables_dir: str, lg_config_k: int = 14,
-                           max_broadcast_rows: int = BROADCAST_FILE_ROWS) -> DataFrame:
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct words of every corpus with at least one token.
 
     Words are folded into HyperLogLog sketches (2^14 buckets, about 0.8 %
     relative error) as they are tokenized; each task sends one partial sketch
-    per group, and no word crosses the network.  A file table of checked size
-    is broadcast and sketches are built per corpus; beyond the bound they are
-    built per file and unioned per corpus after joining the file table.
+    per corpus, and no word crosses the network.
     """
     files = read_table(spark, tables_dir, "text_files").select("file_id", "corpus")
-    lines = lines_of(spark, tables_dir)
-    if files.count() <= max_broadcast_rows:
-        tokens = alpha_words(lines.join(F.broadcast(files), "file_id"), FOLD_TOKEN, keep=["corpus"])
-        per_corpus = tokens.groupBy("corpus").agg(F.hll_sketch_agg("word", lg_config_k).alias("s"))
-    else:
-        tokens = alpha_words(lines, FOLD_TOKEN, keep=["file_id"])
-        sketches = tokens.groupBy("file_id").agg(F.hll_sketch_agg("word", lg_config_k).alias("s"))
-        per_corpus = (sketches.join(files, "file_id").groupBy("corpus")
-                      .agg(F.hll_union_agg("s").alias("s")))
-    return per_corpus.select("corpus", F.hll_sketch_estimate("s").cast("double").alias("n_words"))
+    tokens = alpha_words(lines_of(spark, tables_dir).join(files, "file_id"), FOLD_TOKEN, keep=["corpus"])
+    return (tokens.groupBy("corpus").agg(F.hll_sketch_agg("word", lg_config_k).alias("s"))
+            .select("corpus", F.hll_sketch_estimate("s").cast("double").alias("n_words")))
 
 
 def scan_text_lines(spark: SparkSession, tables_dir: str, corpus: str = "poetry") -> DataFrame:
@@ -180,7 +194,9 @@ def write_daily_counts(spark: SparkSession, tables_dir: str, store: str,
         files = files.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
         lines = lines.join(files.select("file_id"), "file_id", "left_semi")
     daily = counts_by_file_attribute(lines, files, "day")
-    replace_partitions(daily.select("word", "cnt", "day"), store, ["day"], ["word"])
+    touched = (files.select("day").distinct() if days is None else
+               spark.createDataFrame([(d,) for d in days], "day string").select(F.col("day").cast("date")))
+    replace_partitions(daily.select("word", "cnt", "day"), store, ["day"], ["word"], touched)
 
 
 def daily_new_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +261,7 @@ def merge_file_versions(spark: SparkSession, store: str, new_files: DataFrame,
     # buckets in at commit, so reading the old buckets here is safe and a
     # failed run leaves the store as it was.  Counts go first: a rerun after
     # a stop between the two writes recomputes the same change.
-    replace_partitions(new_counts, counts_path, ["bucket"], ["path", "word"])
+    replace_partitions(new_counts, counts_path, ["bucket"], ["path", "word"], touched)
     replace_partitions(new_versions, versions_path, ["bucket"], ["path"])
 
 
@@ -337,6 +353,20 @@ FROM ({FILE_TOKENS_SQL}) t JOIN text_files f USING (file_id)
 GROUP BY f.added_at::DATE, t.word
 """
 
+MOST_USED_WORD_PER_DAY_SQL = f"""
+SELECT day, arg_min(word, (-cnt, word)) AS word, max(cnt)::BIGINT AS cnt
+FROM ({DAILY_NEW_FILE_COUNTS_SQL}) GROUP BY day
+"""
+
+VOCABULARY_GROWTH_SQL = f"""
+WITH c AS ({DAILY_NEW_FILE_COUNTS_SQL}),
+n AS (SELECT day, count(*) AS new_words FROM (SELECT word, min(day) AS day FROM c GROUP BY word) GROUP BY day),
+t AS (SELECT day, sum(cnt) AS n_tokens FROM c GROUP BY day)
+SELECT day, coalesce(n_tokens, 0)::BIGINT AS n_tokens, coalesce(new_words, 0)::BIGINT AS new_words,
+       sum(coalesce(new_words, 0)) OVER (ORDER BY day)::BIGINT AS total_words
+FROM (SELECT DISTINCT added_at::DATE AS day FROM text_files) LEFT JOIN t USING (day) LEFT JOIN n USING (day)
+"""
+
 CURRENT_CORPUS_COUNTS_SQL = f"""
 WITH cur AS (
   SELECT file_id, corpus FROM (

@@ -24,7 +24,7 @@ from lexitally.plans.wordcount import (
     count_boundary,
     lines_of,
 )
-from lexitally.sources.tables import read_table, read_text_table
+from lexitally.sources.tables import read_table
 
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,9 +41,10 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hapax_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words occurring exactly once in all lines, with that line and file."""
     tokens = alpha_words(lines_of(spark, tables_dir), FOLD_TOKEN, keep=["line_id", "file_id"])
-    where = F.min(F.struct("line_id", "file_id")).alias("at")
-    counted = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"), where)
-    return counted.where(F.col("n") == 1).select("word", "at.line_id", "at.file_id")
+    # With one occurrence, both smallest values come from the same row.
+    counted = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("line_id"),
+                                         F.min("file_id").alias("file_id"))
+    return counted.where(F.col("n") == 1).select("word", "line_id", "file_id")
 
 
 def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: lines, NULL lines, blank lines, CR-ended lines, letter
     tokens and the longest line in code points."""
-    lines = read_text_table(spark, tables_dir, "text_lines")
+    lines = read_table(spark, tables_dir, "text_lines")
     line = F.col("line")
     per_line = lines.select(
         "file_id",

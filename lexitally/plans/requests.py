@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from lexitally.session import new_work_dir
 from lexitally.sinks.fs import path_exists
 from lexitally.sinks.stored import materialize
 from lexitally.sinks.text import write_counts
-from lexitally.sources.tables import read_table, read_text_table
+from lexitally.sources.tables import read_table
 
 KNOWN_JOBS = ("wordcount_boundary", "wordcount_fold_line", "wordcount_stop_words",
               "wordcount_cased", "wordcount_fold_token", "most_used_word")
@@ -96,25 +95,24 @@ def _mode(job: F.Column, case_sensitive: F.Column) -> F.Column:
 
 
 def count_by_mode(lines: DataFrame, file_modes: DataFrame) -> DataFrame:
-    """Per-file counts in every tokenizer mode some request needs for that
-    file: ``file_id, mode, word, cnt``.
+    """Counts per corpus in every tokenizer mode that some request needs:
+    ``corpus, mode, word, cnt``, for ``file_modes`` (``file_id, corpus, mode``).
 
     One pass over the lines: each line carries its file's set of modes (at
     most four), is tokenized once per mode, and one aggregate counts
-    ``(file_id, mode, word)``.
+    ``(corpus, mode, word)``.
     """
-    modes = (file_modes.distinct().groupBy("file_id")
-             .agg(F.collect_set("mode").alias("modes")))
+    modes = file_modes.groupBy("file_id", "corpus").agg(F.collect_set("mode").alias("modes"))
     per_mode = (lines.join(modes, "file_id")
-                .select("file_id", F.explode("modes").alias("mode"), "line"))
+                .select("corpus", F.explode("modes").alias("mode"), "line"))
     mode, line = F.col("mode"), F.col("line")
     tokens = (F.when(mode == BOUNDARY, boundary_tokens(line))
               .when(mode == FOLD_LINE, alpha_tokens(fold_line(line)))
               .otherwise(alpha_tokens(line)))
-    words = per_mode.select("file_id", "mode", F.explode(tokens).alias("word"))
+    words = per_mode.select("corpus", "mode", F.explode(tokens).alias("word"))
     words = words.withColumn(
         "word", F.when(F.col("mode") == FOLD_TOKEN, fold_token("word")).otherwise(F.col("word")))
-    return count_words(drop_empty_tokens(words), ["file_id", "mode"])
+    return count_words(drop_empty_tokens(words), ["corpus", "mode"])
 
 
 def run_requests(accepted: DataFrame, files: DataFrame, lines: DataFrame,
@@ -128,19 +126,17 @@ def run_requests(accepted: DataFrame, files: DataFrame, lines: DataFrame,
     work = new_work_dir(spark, "run_requests")
     accepted = materialize(accepted.select("request_id", "job", "case_sensitive", "stop_list",
                                            "corpora"), f"{work}/accepted")
-    namings = accepted.select("request_id", _mode(F.col("job"), F.col("case_sensitive")).alias("mode"),
-                              F.posexplode("corpora").alias("naming", "corpus"))
-    request_files = materialize(namings.join(files.select("file_id", "corpus"), "corpus")
-                                .select("request_id", "naming", "mode", "file_id"),
-                                f"{work}/request_files")
-
-    file_counts = count_by_mode(lines, request_files.select("file_id", "mode"))
+    # A corpus that a request names twice has two rows here and counts double.
+    namings = materialize(
+        accepted.select("request_id", _mode(F.col("job"), F.col("case_sensitive")).alias("mode"),
+                        F.explode("corpora").alias("corpus")), f"{work}/namings")
+    file_modes = materialize(namings.select("corpus", "mode").distinct()
+                             .join(files.select("file_id", "corpus"), "corpus"), f"{work}/file_modes")
 
     # Most-used-word requests keep one row each; they are split from the
     # others before the per-request totals, so no total is computed twice.
     top_ids = accepted.where(F.col("job") == MOST_USED_JOB).select("request_id")
-    joined = file_counts.join(request_files.select("request_id", "mode", "file_id"),
-                              ["file_id", "mode"])
+    joined = count_by_mode(lines, file_modes).join(namings, ["corpus", "mode"])
 
     def totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy("request_id", "word").agg(F.sum("cnt").alias("cnt"))
@@ -161,7 +157,7 @@ def files_to_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results of every accepted request: ``request_id, word, cnt``."""
     accepted = checked_requests(spark, tables_dir).where(F.col("accepted"))
     return run_requests(accepted, read_table(spark, tables_dir, "text_files"),
-                        read_text_table(spark, tables_dir, "text_lines"),
+                        read_table(spark, tables_dir, "text_lines"),
                         read_table(spark, tables_dir, "stop_lists"))
 
 
@@ -206,15 +202,17 @@ def deliver_requests(spark: SparkSession, tables_dir: str,
         ids = [r.request_id for r in pending]
         accepted = checked.where(F.col("request_id").isin(ids))
         results = run_requests(accepted, read_table(spark, tables_dir, "text_files"),
-                               read_text_table(spark, tables_dir, "text_lines"),
+                               read_table(spark, tables_dir, "text_lines"),
                                read_table(spark, tables_dir, "stop_lists"))
-        results = materialize(results, new_work_dir(spark, "deliver_requests"))
+        stored = new_work_dir(spark, "deliver_requests")
+        results.write.partitionBy("request_id").parquet(stored)
+        results = spark.read.schema(results.schema).parquet(stored)
         for r in pending:
             try:
                 write_counts(results.where(F.col("request_id") == r.request_id)
                              .select("word", "cnt"), locate(r.output), FORMAT_OF_JOB[r.job])
                 outcomes.append(Delivery(r.request_id, r.output, "delivered", None))
-            except AnalysisException as err:
+            except Exception as err:  # whatever stops one delivery, the others go on
                 outcomes.append(Delivery(r.request_id, r.output, "failed", str(err)[:500]))
     return sorted(outcomes, key=lambda d: d.request_id)
 

@@ -48,7 +48,8 @@ def stop_list_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     matched = (entries.join(counts, entries["entry"] == counts["word"])
                .groupBy("list_name")
                .agg(F.count(F.lit(1)).alias("n_matching"), F.sum("cnt").alias("tokens_removed")))
-    sizes = entries.groupBy("list_name").agg(F.count(F.lit(1)).alias("n_entries"))
+    sizes = (read_table(spark, tables_dir, "stop_lists").groupBy("list_name")
+             .agg(F.count_distinct("entry").alias("n_entries")))
     removed = F.coalesce(F.col("tokens_removed"), F.lit(0))
     return (sizes.join(matched, "list_name", "left")
             .select("list_name", "n_entries",
@@ -67,7 +68,8 @@ def wordcount_stop_words_per_list(spark: SparkSession, tables_dir: str) -> DataF
     counts = count_alpha(lines_of(spark, tables_dir), FOLD_LINE)
     entries = _load_stop_words(spark, tables_dir)
     # The names of the lists (a handful of rows of a side table) become a literal array.
-    names = sorted(r.list_name for r in entries.select("list_name").distinct().collect())
+    lists = read_table(spark, tables_dir, "stop_lists").select("list_name").distinct()
+    names = sorted(r.list_name for r in lists.collect())
     if not names:
         return spark.createDataFrame([], "list_name string, word string, cnt bigint")
     per_list = counts.select(F.explode(F.array(*[F.lit(n) for n in names])).alias("list_name"),
@@ -95,9 +97,9 @@ FROM stop_lists
 
 STOP_LIST_COVERAGE_SQL = f"""
 WITH c AS ({WORDCOUNT_FOLD_LINE_SQL}),
-e AS (SELECT DISTINCT list_name, entry FROM stop_lists WHERE entry IS NOT NULL),
+e AS (SELECT DISTINCT list_name, entry FROM stop_lists),
 n AS (SELECT sum(cnt) AS total FROM c)
-SELECT e.list_name, count(*)::BIGINT AS n_entries, count(c.word)::BIGINT AS n_matching,
+SELECT e.list_name, count(e.entry)::BIGINT AS n_entries, count(c.word)::BIGINT AS n_matching,
        coalesce(sum(c.cnt), 0)::BIGINT AS tokens_removed,
        CASE WHEN (SELECT total FROM n) > 0
             THEN coalesce(sum(c.cnt), 0)::DOUBLE / (SELECT total FROM n) END AS share_removed

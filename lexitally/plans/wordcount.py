@@ -38,9 +38,9 @@ from lexitally.operators.counting import (
 )
 from lexitally.operators.positions import global_positions
 from lexitally.operators.ranking import most_frequent
-from lexitally.sinks.text import render_counts
+from lexitally.sinks.text import render_counts, write_lines
 from lexitally.sources.stop_words import stop_words_of
-from lexitally.sources.tables import read_table, read_text_table
+from lexitally.sources.tables import read_table
 
 # Case modes of the ASCII-letter tokenizer.
 CASED = "cased"
@@ -84,11 +84,9 @@ def count_alpha(lines: DataFrame, case: str = FOLD_TOKEN, keys: Sequence[str] =
     """Counts of ASCII-letter words in case mode ``case``, optionally without
     the words of ``stop_words`` (a table with column ``word``; with ``keys``
     it also carries the key columns, one list per key).  Stop words are
-    removed before counting, so they never reach the count's shuffle."""
-    tokens = alpha_words(lines, case, keys)
-    if stop_words is not None:
-        tokens = remove_stop_words(tokens, stop_words, keys)
-    return count_words(tokens, keys)
+    removed after counting, when each word is one row."""
+    counts = count_words(alpha_words(lines, case, keys), keys)
+    return counts if stop_words is None else remove_stop_words(counts, stop_words, keys)
 
 
 def count_fold_line(lines: DataFrame, case_sensitive: bool = False,
@@ -106,7 +104,7 @@ def most_used(lines: DataFrame) -> DataFrame:
 
 def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the lines table, ready for tokenizing."""
-    return read_text_table(spark, tables_dir, "text_lines").select("line_id", "file_id", "line")
+    return read_table(spark, tables_dir, "text_lines").select("line_id", "file_id", "line")
 
 
 # ---------------------------------------------------------------- registered jobs
@@ -159,6 +157,20 @@ def most_used_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     return most_used(lines_of(spark, tables_dir))
 
 
+def print_most_used_word(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The most frequent word of all lines as an output line, ``"word"<TAB>count``.
+    The line is printed, or written to the new folder ``output`` if one is named."""
+    counts = render_counts(most_used(lines_of(spark, tables_dir)), "json_tsv")
+    rows = counts.select("line").collect()  # one row at most
+    lines = spark.createDataFrame(rows, "line string")
+    if output:
+        write_lines(lines, output)
+    else:
+        for row in rows:
+            print(row.line)
+    return lines
+
+
 def sort_by_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token-folded counts with ``pos``, each word's 1-based place in
     ascending UTF-8 byte order (the order of the output files)."""
@@ -178,14 +190,14 @@ def sink_counts_json_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line's boundary tokens with their 1-based place in the line."""
-    lines = read_text_table(spark, tables_dir, "text_lines")
+    lines = read_table(spark, tables_dir, "text_lines")
     return lines.select("line_id", F.posexplode(boundary_tokens("line")).alias("p", "token")) \
         .select("line_id", (F.col("p") + 1).cast("int").alias("pos"), "token")
 
 
 def tokenize_alpha(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line's ASCII-letter runs, case kept, with their place in the line."""
-    lines = read_text_table(spark, tables_dir, "text_lines")
+    lines = read_table(spark, tables_dir, "text_lines")
     return lines.select("line_id", F.posexplode(alpha_tokens("line")).alias("p", "token")) \
         .select("line_id", (F.col("p") + 1).cast("int").alias("pos"), "token")
 

@@ -7,7 +7,7 @@ from lexitally.sources.stop_words import (
     read_stop_file,
     stop_words_of,
 )
-from lexitally.sources.tables import SCHEMAS, read_table, read_text_table, table_path
+from lexitally.sources.tables import SCHEMAS, read_table, table_path
 from lexitally.sources.text import (
     corpus_lines,
     read_text_files,
@@ -17,6 +17,6 @@ from lexitally.sources.text import (
 __all__ = [
     "SCHEMAS", "UnknownStopList", "corpus_lines",
     "load_stop_words", "parse_count_lines", "read_stop_file", "read_table",
-    "read_text_files", "read_text_table", "scan_text_lines", "stop_words_of",
+    "read_text_files", "scan_text_lines", "stop_words_of",
     "table_path",
 ]

@@ -12,7 +12,8 @@ _LAST_TAB = r"(?s)^(.*)\t([0-9]+)\z"
 
 # A complete JSON string literal: quotes around unescaped characters other
 # than quote, backslash and control characters, or valid escapes.
-_JSON_STRING = r'^"(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"\z'
+# Possessive repetitions keep long words from overflowing the stack.
+_JSON_STRING = r'^"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"\z'
 
 
 def _decode_json_string(literal: Column) -> Column:

@@ -38,20 +38,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
 
-
-def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are tokenized, spreading a narrow scan.
-
-    A table stored as a single file with one row group is read by one task,
-    which would then tokenize all of it alone.  When the scan has fewer files
-    than the session has cores, rows are hash-partitioned across the cores on
-    the table's key (its first column, unique, so the spread is even; no
-    sampling pass or sort is needed, and a retried task sees the same rows).
-    A table stored as many files (any large table) is left as the scan
-    splits it, with no extra shuffle.
-    """
-    df = read_table(spark, tables_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        df = df.repartition(cores, df.columns[0])
-    return df

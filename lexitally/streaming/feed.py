@@ -10,10 +10,11 @@ Results are kept in two ways:
 
 * tables of rows, for ingest and quarantine: Spark's file sink, which commits
   each micro-batch exactly once;
-* running counts, for the aggregating jobs: update-mode output written by
-  ``foreachBatch`` as a changelog, one folder per micro-batch id.  A replayed
-  batch overwrites its own folder, so a restart never double counts, and
-  the current value of a key is its row from the latest batch.
+* running counts, for the aggregating jobs: each micro-batch is counted by
+  itself and written by ``foreachBatch`` to a folder named by its id.  A
+  replayed batch overwrites its own folder, so a restart never double counts.
+  The current value of a key is the sum over all batches, which ``compact``
+  adds up from time to time.
 
 Each job takes a checkpoint folder; running it again with the same folder
 resumes from the saved progress.  Timestamps are UTC (the session time zone
@@ -25,14 +26,16 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import alpha_tokens
+from lexitally.operators.counting import count_words
 from lexitally.operators.ranking import most_frequent
 from lexitally.plans.wordcount import FOLD_TOKEN, alpha_words
 from lexitally.session import new_work_dir
-from lexitally.sinks.fs import is_directory
+from lexitally.sinks.fs import is_directory, path_exists
 from lexitally.sources.tables import SCHEMAS, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,6 +45,7 @@ CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.e
 WINDOW = "10 minutes"
 WINDOW_SECONDS = 600
 MAX_DELAY = "30 minutes"
+TOTALS = "_totals"  # folder of compacted counts; the underscore hides it from table scans
 
 
 def window_start(ts: str) -> Column:
@@ -111,21 +115,16 @@ def quarantine_reason(feed: DataFrame) -> Column:
 
 # ---------------------------------------------------------------- running
 
-def _changelog(folder: str) -> Callable[[DataFrame, int], None]:
+def run_to_parts(messages: DataFrame, count: Callable[[DataFrame], DataFrame], folder: str,
+                 checkpoint: str, available_now: bool = True) -> None:
+    """Apply ``count`` to each micro-batch and store its rows in a folder named by
+    the batch, so a repeated batch replaces itself.  ``current_values`` adds the
+    parts up.  With ``available_now`` the query processes everything that has
+    arrived and stops; otherwise it keeps running and the caller manages it."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-    return write
+        count(batch).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
-
-def run_to_changelog(updates: DataFrame, folder: str, checkpoint: str,
-                     available_now: bool = True) -> None:
-    """Run an update-mode aggregation, appending each micro-batch's changed
-    rows to the changelog at ``folder``.  With ``available_now`` the query
-    processes everything that has arrived and stops; otherwise it keeps
-    running and the caller manages it."""
-    writer = (updates.writeStream.outputMode("update")
-              .foreachBatch(_changelog(folder))
-              .option("checkpointLocation", checkpoint))
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     query = (writer.trigger(availableNow=True) if available_now
              else writer.trigger(processingTime="1 minute")).start()
     if available_now:
@@ -143,12 +142,34 @@ def run_to_table(rows: DataFrame, folder: str, checkpoint: str,
         query.awaitTermination()
 
 
+def _compacted(spark: SparkSession, folder: str) -> int:
+    """The last batch that a finished compaction covers, or -1."""
+    try:
+        found = spark.read.parquet(f"{folder}/{TOTALS}").select("upto").distinct().collect()
+    except AnalysisException:  # never compacted
+        return -1
+    return max((r.upto for r in found if path_exists(spark, f"{folder}/{TOTALS}/upto={r.upto}/_SUCCESS")),
+               default=-1)
+
+
 def current_values(spark: SparkSession, folder: str, keys: list[str],
                    values: list[str]) -> DataFrame:
-    """The latest value of every key in a changelog."""
-    log = spark.read.option("basePath", folder).parquet(folder)
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    """Every key's sums over all batches stored in ``folder``."""
+    upto = _compacted(spark, folder)
+    parts = (spark.read.option("basePath", folder).parquet(folder)
+             .where(F.col("batch_id") > upto).select(*keys, *values))
+    if upto >= 0:
+        parts = parts.union(spark.read.parquet(f"{folder}/{TOTALS}/upto={upto}").select(*keys, *values))
+    return parts.groupBy(*keys).agg(*(F.sum(v).alias(v) for v in values))
+
+
+def compact(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> None:
+    """Store the sums over all batches so far, so that reading no longer adds up
+    each batch.  Run it while no batch is being written; a stopped run changes
+    nothing."""
+    last = spark.read.option("basePath", folder).parquet(folder).agg(F.max("batch_id")).first()[0]
+    if last is not None and last > _compacted(spark, folder):
+        current_values(spark, folder, keys, values).write.mode("overwrite").parquet(f"{folder}/{TOTALS}/upto={last}")
 
 
 # ---------------------------------------------------------------- jobs
@@ -174,37 +195,33 @@ def count_feed_words(spark: SparkSession, feed_path: str, changelog: str, checkp
                      available_now: bool = True) -> None:
     """Running token-folded word counts over the distinct messages."""
     use_disk_state(spark)
-    tokens = alpha_words(distinct_messages(read_feed(spark, feed_path)), FOLD_TOKEN)
-    run_to_changelog(tokens.groupBy("word").count().withColumnRenamed("count", "cnt"),
-                     changelog, checkpoint, available_now)
+    run_to_parts(distinct_messages(read_feed(spark, feed_path)),
+                 lambda batch: count_words(alpha_words(batch, FOLD_TOKEN)),
+                 changelog, checkpoint, available_now)
 
 
 def count_feed_windows(spark: SparkSession, feed_path: str, changelog: str, checkpoint: str,
                        available_now: bool = True, closed_only: bool = False) -> None:
     """Word counts per 10-minute window of production time.
 
-    The watermark runs on ``least(produced_at, ingested_at)`` with a 30
-    minute delay.  A message that counts arrives at most 30 minutes after it
-    was produced, so its value is never behind that watermark and it is
-    never dropped, even when clocks put production after arrival.  Groups
-    are keyed by the window of that value too, so a window's state is
-    dropped once the feed has moved 30 minutes past its end, when no message
-    that counts can reach it any more.
-
-    By default the running counts are kept in a changelog (update mode).
-    With ``closed_only`` each group is written once, in append mode, when
-    the watermark passes it: ``changelog`` then receives final rows only,
-    ``slot_start, window_start, word, cnt``.  A window's rows are all there
-    after the first micro-batch that follows the feed passing 30 minutes
-    after its end (each micro-batch applies the watermark reached by the
-    ones before it).
-
-    This relies on the feed arriving in ``ingested_at`` order across
-    micro-batches (within one batch order does not matter): ``ingested_at``
-    is the time the feed received the message.
+    Whether a message counts depends on its own two times alone, so running
+    counts need no watermark and messages may arrive in any order.
+
+    With ``closed_only`` each window is written once, in append mode, when no
+    message that counts can reach it any more: ``changelog`` then receives
+    final rows only, ``slot_start, window_start, word, cnt``.  This needs the
+    feed to arrive in ``ingested_at`` order across micro-batches.  The watermark
+    runs on ``least(produced_at, ingested_at)`` with a 30 minute delay; a message
+    that counts arrives at most 30 minutes after it was produced, so it is never
+    behind it, even when clocks put production after arrival.
     """
     use_disk_state(spark)
     feed = counted(distinct_messages(read_feed(spark, feed_path)))
+    if not closed_only:
+        run_to_parts(feed, lambda batch: count_words(
+            alpha_words(batch, FOLD_TOKEN, keep=[window_start("produced_at").alias("window_start")]),
+            ["window_start"]), changelog, checkpoint, available_now)
+        return
     feed = (feed.withColumn("seen", F.least("produced_at", "ingested_at"))
             .withWatermark("seen", MAX_DELAY))
     tokens = alpha_words(feed, FOLD_TOKEN,
@@ -213,10 +230,7 @@ def count_feed_windows(spark: SparkSession, feed_path: str, changelog: str, chec
     counts = (tokens.groupBy("slot", "window_start", "word").count()
               .select(F.col("slot.start").alias("slot_start"), "window_start", "word",
                       F.col("count").alias("cnt")))
-    if closed_only:
-        run_to_table(counts, changelog, checkpoint, available_now)
-    else:
-        run_to_changelog(counts, changelog, checkpoint, available_now)
+    run_to_table(counts, changelog, checkpoint, available_now)
 
 
 def count_feed_sources(spark: SparkSession, feed_path: str, changelog: str, checkpoint: str,
@@ -224,18 +238,20 @@ def count_feed_sources(spark: SparkSession, feed_path: str, changelog: str, chec
     """Running message and token counts per source and production hour."""
     use_disk_state(spark)
     feed = distinct_messages(read_feed(spark, feed_path)).where(F.col("produced_at").isNotNull())
-    per_message = feed.select(
-        "source", F.date_trunc("hour", "produced_at").alias("hour_start"),
-        F.coalesce(F.size(alpha_tokens("line")), F.lit(0)).alias("n_tok"))
-    updates = per_message.groupBy("source", "hour_start").agg(
-        F.count(F.lit(1)).alias("n_messages"), F.sum("n_tok").cast("bigint").alias("n_tokens"))
-    run_to_changelog(updates, changelog, checkpoint, available_now)
+
+    def activity(batch: DataFrame) -> DataFrame:
+        per_message = batch.select(
+            "source", F.date_trunc("hour", "produced_at").alias("hour_start"),
+            F.coalesce(F.size(alpha_tokens("line")), F.lit(0)).alias("n_tok"))
+        return per_message.groupBy("source", "hour_start").agg(
+            F.count(F.lit(1)).alias("n_messages"), F.sum("n_tok").cast("bigint").alias("n_tokens"))
+
+    run_to_parts(feed, activity, changelog, checkpoint, available_now)
 
 
 def window_counts(spark: SparkSession, changelog: str) -> DataFrame:
-    """Current per-window word counts from the windowed changelog."""
-    parts = current_values(spark, changelog, ["slot_start", "window_start", "word"], ["cnt"])
-    return (parts.groupBy("window_start", "word").agg(F.sum("cnt").alias("cnt")))
+    """Current per-window word counts."""
+    return current_values(spark, changelog, ["window_start", "word"], ["cnt"])
 
 
 # ---------------------------------------------------------------- registered jobs

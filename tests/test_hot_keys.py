@@ -55,19 +55,3 @@ def test_per_group_rankings_with_hot_group(skewed, spark):
         ordered = sorted(c.items(), key=lambda wc: (-wc[1], wc[0].encode()))
         assert best[f] == ordered[0]
         assert sorted(tops[f]) == [(i + 1, w, n) for i, (w, n) in enumerate(ordered[:5])]
-
-
-def test_broadcast_and_per_file_paths_agree(spark, data_dir):
-    from lexitally.plans.corpus import counts_by_file_attribute
-    from lexitally.plans.wordcount import lines_of
-    from lexitally.sources.tables import read_table
-
-    folder = f"{data_dir}/odd"
-    lines = lines_of(spark, folder)
-    files = read_table(spark, folder, "text_files")
-    def rows(df):
-        return sorted((tuple(r) for r in df.collect()), key=lambda r: (r[0] is None, r[0] or "", r[1]))
-
-    small = rows(counts_by_file_attribute(lines, files, "corpus"))
-    large = rows(counts_by_file_attribute(lines, files, "corpus", max_broadcast_rows=0))
-    assert small and small == large

@@ -51,6 +51,8 @@ JOBS = [
     (corpus.wordcount_per_corpus, corpus.WORDCOUNT_PER_CORPUS_SQL),
     (corpus.most_used_word_per_file, corpus.MOST_USED_WORD_PER_FILE_SQL),
     (corpus.most_used_word_per_corpus, corpus.MOST_USED_WORD_PER_CORPUS_SQL),
+    (corpus.most_used_word_per_day, corpus.MOST_USED_WORD_PER_DAY_SQL),
+    (corpus.vocabulary_growth, corpus.VOCABULARY_GROWTH_SQL),
     (corpus.relative_frequency_by_corpus, corpus.RELATIVE_FREQUENCY_BY_CORPUS_SQL),
     (corpus.top_words_per_corpus, corpus.TOP_WORDS_PER_CORPUS_SQL),
     (corpus.vocabulary_per_corpus, corpus.VOCABULARY_PER_CORPUS_SQL),

@@ -3,6 +3,7 @@ relations that hold between the jobs."""
 
 from __future__ import annotations
 
+import re
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,7 +128,8 @@ def formatted_plan(df) -> str:
 def test_corpus_counts_never_shuffle_lines_by_file(spark, data_dir):
     plan = plan_of(corpus.wordcount_per_corpus(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan
-    assert "hashpartitioning(file_id" not in plan
+    # Only counts per file and word move; no exchange is keyed by the file alone.
+    assert not re.search(r"hashpartitioning\(file_id#\d+L, \d+\)", plan)
 
 
 def test_duplicate_detection_moves_no_text(spark, data_dir):

@@ -75,10 +75,11 @@ def test_rerunning_a_day_replaces_only_that_day(spark, data_dir, scratch):
     assert total == sum(r[1] for r in before)
 
 
-def _split_feed(data_dir, scratch, pieces=3):
-    """Copy the feed into several files, in arrival (ingested_at) order, to
-    stream from; the stored table itself is not kept in that order."""
-    table = pq.read_table(f"{data_dir}/odd/line_feed.parquet").sort_by("ingested_at")
+def _split_feed(data_dir, scratch, pieces=3, in_order=True):
+    """Copy the feed into several files to stream from, in arrival
+    (``ingested_at``) order or as the table stores it."""
+    table = pq.read_table(f"{data_dir}/odd/line_feed.parquet")
+    table = table.sort_by("ingested_at") if in_order else table
     step = -(-table.num_rows // pieces)
     paths = []
     for i in range(pieces):
@@ -124,6 +125,29 @@ def test_stream_resumes_without_double_counting(spark, data_dir, scratch, job):
     assert _set(got.select(*expected.columns)) == _set(expected)
 
 
+def test_batches_out_of_order_lose_nothing(spark, data_dir, scratch):
+    os.makedirs(f"{scratch}/inbox")
+    for i, piece in enumerate(_split_feed(data_dir, scratch, 3, in_order=False)):
+        os.rename(piece, f"{scratch}/inbox/part-{i}.parquet")
+        feed.count_feed_windows(spark, f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/ck")
+    expected = _set(feed.streaming_windowed_wordcount(spark, f"{data_dir}/odd"))
+    columns = ["window_start", "word", "cnt"]
+    assert _set(feed.window_counts(spark, f"{scratch}/out").select(*columns)) == expected
+    feed.compact(spark, f"{scratch}/out", ["window_start", "word"], ["cnt"])
+    assert _set(feed.window_counts(spark, f"{scratch}/out").select(*columns)) == expected
+
+
+def test_new_version_without_words_clears_the_old_one(spark, scratch):
+    files = spark.createDataFrame(
+        [(1, "/a", "c", "2026-01-01"), (2, "/a", "c", "2026-01-02")],
+        "file_id bigint, path string, corpus string, day string").withColumn(
+        "added_at", F.to_timestamp_ntz("day"))
+    lines = spark.createDataFrame([(1, "old words"), (2, "...")], "file_id bigint, line string")
+    for file_id, expected in ((1, [("c", "old", 1), ("c", "words", 1)]), (2, [])):
+        merge_file_versions(spark, f"{scratch}/s", files.where(F.col("file_id") == file_id), lines)
+        assert _set(current_counts(spark, f"{scratch}/s").select("corpus", "word", "cnt")) == expected
+
+
 def test_deliver_requests_and_restart(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     root = f"{scratch}/results"

@@ -18,6 +18,8 @@ from lexitally.functions.text import (
     strip_white_space,
     token_class,
 )
+from lexitally.sinks.text import render_counts
+from lexitally.sources.count_files import parse_count_lines
 
 # Texts with their expected boundary and letter tokens.
 CASES = [
@@ -104,3 +106,16 @@ def test_json_quote_fixed(spark):
 @given(st.lists(st.text(max_size=12), min_size=1, max_size=20))
 def test_json_quote_matches_python(spark, words):
     assert _quoted(spark, words) == [json.dumps(w) for w in words]
+
+
+def test_very_long_runs_need_no_stack(spark):
+    long_run = "a_" * 100_000
+    row = spark.createDataFrame([(long_run,)], "line string").select(boundary_tokens("line").alias("t")).first()
+    assert row.t == [long_run]
+
+
+def test_long_word_survives_writing_and_reading(spark):
+    word = "w" * 100_000
+    counts = spark.createDataFrame([(word, 3)], "word string, cnt bigint")
+    lines = render_counts(counts, "json_tsv").selectExpr("1L AS line_id", "'p' AS path", "'json_tsv' AS format", "line")
+    assert parse_count_lines(lines).select("word", "cnt", "malformed").first() == (word, 3, False)
