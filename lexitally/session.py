@@ -7,7 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that every job benefits from; a cluster's own settings win.
+# Settings that every job benefits from.  They override those of spark-submit;
+# pass ``conf`` to change them.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

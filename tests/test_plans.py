@@ -4,6 +4,7 @@ relations that hold between the jobs."""
 from __future__ import annotations
 
 import re
+
 import pytest
 from pyspark.sql import functions as F
 
