@@ -56,20 +56,25 @@ def unit(rows: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LatentSpace:
+    """``terms``: those that the fitted texts hold; others say nothing."""
+
+    terms: np.ndarray
     weights: np.ndarray
     axes: np.ndarray
 
     def place(self, counts: np.ndarray) -> np.ndarray:
         """The unit vector of each row of term counts (zeros for an empty text)."""
-        return unit(unit(np.log1p(counts) * self.weights) @ self.axes).astype(np.float32)
+        return unit(unit(np.log1p(counts[:, self.terms]) * self.weights) @ self.axes).astype(np.float32)
 
 
 def latent_space(counts: np.ndarray, dimensions: int = DIMENSIONS) -> LatentSpace:
     """Fit the term weights and the leading singular vectors."""
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
-    rows = unit(np.log1p(counts) * weights)
+    held = np.count_nonzero(counts, axis=0)
+    terms = np.flatnonzero(held)
+    weights = (np.log((1 + len(counts)) / (1 + held[terms])) + 1).astype(np.float32)
+    rows = unit(np.log1p(counts[:, terms]) * weights)
     _, vectors = np.linalg.eigh(rows.T @ rows)
-    return LatentSpace(weights, vectors[:, ::-1][:, :dimensions])
+    return LatentSpace(terms, weights, vectors[:, ::-1][:, :dimensions])
 
 
 def vote(vectors: np.ndarray, known: np.ndarray, labels: np.ndarray,

@@ -56,11 +56,15 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([[0], np.cumsum(counts)]))
 
 
-def sample_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def sample_features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """``word_features`` of many texts, a few at a time to save memory."""
-    parts = [word_features(b["text"]) for b in steps([pa.record_batch([texts], ["text"])])]
-    counts = np.concatenate([np.diff(first) for _, first in parts])
-    return np.concatenate([b for b, _ in parts]), np.concatenate([[0], np.cumsum(counts)])
+    return [word_features(b["text"]) for b in steps([pa.record_batch([texts], ["text"])])]
+
+
+def only(telling: np.ndarray, parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The features marked in ``telling``, of all texts together."""
+    counts = np.concatenate([sums(telling[bucket], first) for bucket, first in parts]).astype(np.int64)
+    return np.concatenate([b[telling[b]] for b, _ in parts]), np.concatenate([[0], np.cumsum(counts)])
 
 
 def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -93,9 +97,9 @@ def fit_classifier(toxic: pa.Array, unlabelled: pa.Array, prior: float, rounds:
     if not len(toxic) or not len(unlabelled):
         return model
     sets = [sample_features(x) for x in (toxic, unlabelled)]
-    held, usual = (np.bincount(b, minlength=BUCKETS) for b, _ in sets)
+    held, usual = (sum(np.bincount(b, minlength=BUCKETS) for b, _ in parts) for parts in sets)
     telling = (held >= max(3, least * len(toxic))) & (held / len(toxic) >= lift * usual / len(unlabelled))
-    sets = [(b[telling[b]], np.concatenate([[0], np.cumsum(telling[b])])[f]) for b, f in sets]
+    sets = [only(telling, parts) for parts in sets]
     rows = [np.repeat(np.arange(len(f) - 1), np.diff(f)) for _, f in sets]
     mean, spread = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     for step in range(1, rounds + 1):
