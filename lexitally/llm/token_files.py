@@ -33,29 +33,38 @@ WRITER = {
 }
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
+REMEMBERED = 500_000  # words whose ids a Python worker keeps for its next texts
+
+
+@lru_cache(maxsize=1)
+def load_tokenizer(definition: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
+    """The tokenizer and the ids of the words that this worker has met."""
+    return Tokenizer.from_str(definition), {}
 
 
 def encode_documents(documents: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id, n_tokens, ids`` of every document, with ``end_id`` at its end.
 
     ``definition`` is the JSON of a tokenizer that never joins what white space
-    separates; each different word of a batch is encoded once.  A null text is
+    separates; a Python worker encodes a word
+    once and remembers its ids.  A null text is
     encoded as an empty one.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(shared.value)
+        tokenizer, seen = load_tokenizer(shared.value)
         for batch in steps(batches):
             chunks = chunks_before_words(batch["text"])
-            encoded = [x.ids for x in tokenizer.encode_batch_fast(
-                [x.decode() for x in chunks.distinct], add_special_tokens=False)]
-            counts = np.array([len(x) for x in encoded], np.int64)
-            values = np.fromiter((i for x in encoded for i in x), np.int32, int(counts.sum()))
-            ids, sizes = chunks.spread(values, counts)
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            words = [x.rstrip() for x in chunks.distinct]
+            fresh = [x for x in dict.fromkeys(words) if x not in seen]
+            for word, found in zip(fresh, tokenizer.encode_batch_fast([x.decode() for x in fresh], add_special_tokens=False)):
+                seen[word] = np.array(found.ids, np.int32).tobytes()
+            encoded = [seen[x] for x in words]
+            counts = np.array([len(x) // 4 for x in encoded], np.int64)
+            ids, sizes = chunks.spread(np.frombuffer(b"".join(encoded), np.int32), counts)
             ids = np.insert(ids, np.cumsum(sizes), end_id).astype(np.int32)
             offsets = np.concatenate([[0], np.cumsum(sizes + 1)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
