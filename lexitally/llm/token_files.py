@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,39 +33,75 @@ WRITER = {
     "compression": "zstd",
 }
 
-
 REMEMBERED = 500_000  # words whose ids a Python worker keeps for its next texts
+TOGETHER = 500  # words encoded as one text
+
+LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+MARKS = np.isin(np.arange(256), list(b".,;:!?"))
+SEPARATOR = "\x01"
+
+
+class WordTokenizer:
+    """A tokenizer that encodes each word once and remembers its ids.
+
+    It must treat words, and a letter and the punctuation mark after it, independently.
+    """
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.seen: dict[bytes, bytes] = {}
+        separate = [self._ids([x])[0] for x in ("a", ",", "a", SEPARATOR)]
+        if self._ids([f"a, a {SEPARATOR}"])[0] != list(chain(*separate)) or len(separate[-1]) != 1:
+            raise ValueError("tokenizers that join neighbouring words or marks are not supported")
+        self.separator = separate[-1][0]
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode many words in one text, with a separator after each.  Words that
+        hold the separator themselves are encoded alone."""
+        mark = SEPARATOR.encode()
+        alone = [x for x in words if mark in x]
+        words = [x for x in words if mark not in x]
+        texts = [b"".join(x + b" " + mark + b" " for x in words[i:i + TOGETHER]).decode()
+                 for i in range(0, len(words), TOGETHER)]
+        ids = np.fromiter(chain.from_iterable(self._ids(texts)), np.int32)
+        ends = (4 * np.flatnonzero(ids == self.separator)).tolist()
+        ids = ids.tobytes()
+        self.seen.update((x, ids[a:b]) for x, a, b in zip(words, [0, *(e + 4 for e in ends)], ends, strict=False))
+        self.seen.update((x, np.array(i, np.int32).tobytes()) for x, i in zip(alone, self._ids([x.decode() for x in alone])))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in one array, and how many each has."""
+        chunks = chunks_before_words(texts, between=(LETTERS, MARKS))
+        if len(self.seen) > REMEMBERED:
+            self.seen.clear()
+        words = [x.rstrip() for x in chunks.distinct]
+        self.learn([x for x in dict.fromkeys(words) if x not in self.seen])
+        encoded = [self.seen[x] for x in words]
+        return chunks.spread(np.frombuffer(b"".join(encoded), np.int32), np.array([len(x) // 4 for x in encoded], np.int64))
 
 
 @lru_cache(maxsize=1)
-def load_tokenizer(definition: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    """The tokenizer and the ids of the words that this worker has met."""
-    return Tokenizer.from_str(definition), {}
+def load_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, with the words that it has met."""
+    return WordTokenizer(definition)
 
 
 def encode_documents(documents: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id, n_tokens, ids`` of every document, with ``end_id`` at its end.
 
-    ``definition`` is the JSON of a tokenizer that never joins what white space
-    separates; a Python worker encodes a word
-    once and remembers its ids.  A null text is
-    encoded as an empty one.
+    ``definition`` is the JSON of a tokenizer as ``WordTokenizer`` needs it.  A null
+    text is encoded as an empty one.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, seen = load_tokenizer(shared.value)
+        tokenizer = load_tokenizer(shared.value)
         for batch in steps(batches):
-            chunks = chunks_before_words(batch["text"])
-            if len(seen) > REMEMBERED:
-                seen.clear()
-            words = [x.rstrip() for x in chunks.distinct]
-            fresh = [x for x in dict.fromkeys(words) if x not in seen]
-            for word, found in zip(fresh, tokenizer.encode_batch_fast([x.decode() for x in fresh], add_special_tokens=False)):
-                seen[word] = np.array(found.ids, np.int32).tobytes()
-            encoded = [seen[x] for x in words]
-            counts = np.array([len(x) // 4 for x in encoded], np.int64)
-            ids, sizes = chunks.spread(np.frombuffer(b"".join(encoded), np.int32), counts)
+            ids, sizes = tokenizer.encode(batch["text"])
             ids = np.insert(ids, np.cumsum(sizes), end_id).astype(np.int32)
             offsets = np.concatenate([[0], np.cumsum(sizes + 1)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(

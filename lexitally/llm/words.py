@@ -136,13 +136,17 @@ class Chunks:
         return values[at], np.diff(total)
 
 
-def chunks_before_words(texts: pa.Array, space: np.ndarray = SPACE, spaces_follow: bool = True) -> Chunks:
+def chunks_before_words(texts: pa.Array, space: np.ndarray = SPACE, spaces_follow: bool = True,
+                        between: tuple[np.ndarray, np.ndarray] | None = None) -> Chunks:
     """Cut every text where a word begins (the spaces that follow a word stay with
-    it) or, if ``spaces_follow`` is false, where spaces begin."""
+    it) or, if ``spaces_follow`` is false, where spaces begin.  ``between`` marks two
+    sets of bytes: texts are also cut where one of the second follows one of the first."""
     data, offsets = text_bytes(texts)
     blank = space[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[1:-1] = blank[:-1] > blank[1:] if spaces_follow else blank[:-1] < blank[1:]
+    if between:
+        edge[1:-1] |= between[0][data[:-1]] & between[1][data[1:]]
     edge[offsets] = True
     edge[-1] = False
     start = np.flatnonzero(edge)

@@ -22,7 +22,8 @@ from lexitally.llm.workspace import Workspace
 
 SCHEMA = "doc_id bigint, text string, score string, ids int"
 ODD = ["", None, " ", "  two  spaces ", "tab\tand\nline\r\n", "Große Straße 梦 \U0001F600", "x" * 30_000,
-       "don't <|endoftext|> stop 12345", "same", "same"]
+       "don't <|endoftext|> stop 12345", "same", "same",
+       "They're here, aren't they?!' a,'s b.c,d e;\u0301f \u0301g x\x01y \x01 z"]
 
 
 def odd_documents(spark):
