@@ -33,8 +33,9 @@ WRITER = {
     "compression": "zstd",
 }
 
-REMEMBERED = 500_000  # words whose ids a Python worker keeps for its next texts
+REMEMBERED = 1_000_000  # words whose ids a Python worker keeps for its next texts
 TOGETHER = 500  # words encoded as one text
+STEP = 4_000_000  # bytes of text handled at once: words that repeat in them are looked up once
 
 LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 MARKS = np.isin(np.arange(256), list(b".,;:!?"))
@@ -100,7 +101,7 @@ def encode_documents(documents: DataFrame, definition: str, end_id: int = END_ID
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(shared.value)
-        for batch in steps(batches):
+        for batch in steps(batches, most=STEP):
             ids, sizes = tokenizer.encode(batch["text"])
             ids = np.insert(ids, np.cumsum(sizes), end_id).astype(np.int32)
             offsets = np.concatenate([[0], np.cumsum(sizes + 1)]).astype(np.int32)
@@ -140,6 +141,7 @@ def token_file_index(spark: SparkSession, tables_dir: str, tokenizer: str | None
                 [batch["doc_id"], batch["n_tokens"].cast(pa.int64()), pa.array(sums, pa.int64())],
                 ["doc_id", "n_tokens", "ids_crc32"])
 
-    checked = tokens.mapInArrow(check, "doc_id bigint, n_tokens bigint, ids_crc32 bigint")
+    # Stored, as Spark reads twice what it deals by range.
+    checked = space.keep(tokens.mapInArrow(check, "doc_id bigint, n_tokens bigint, ids_crc32 bigint"), "checked")
     return (running_total(space, checked, ["doc_id"], "n_tokens")
             .selectExpr("doc_id", "before AS start", "n_tokens", "ids_crc32"))
