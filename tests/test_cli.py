@@ -70,6 +70,13 @@ def test_tables_input_matches_the_job(spark, data_dir, tmp_path):
     assert {w: int(line.rsplit("\t", 1)[1]) for w, line in zip(words, lines)} == expected
 
 
+def test_unknown_corpus_fails_and_writes_nothing(spark, data_dir, tmp_path):
+    out = tmp_path / "out"
+    assert cli.main(["wordcount_cased", "--tables", f"{data_dir}/sf0.001", "--corpus", "no such corpus",
+                     "--output", str(out)]) == 1
+    assert not out.exists()
+
+
 def test_tables_and_paths_are_exclusive():
     with pytest.raises(SystemExit):
         cli.parse_args(["wordcount_cased", "x", "--tables", "t", "--output", "y"])
