@@ -82,7 +82,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def take_mix(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """The documents of the mix, with their columns unchanged.  A document that the
-    mix takes several times has several rows."""
+    mix takes several times has several rows; rows without ``doc_id`` are left out."""
     passes = (mix_sources(documents, Workspace(spark, "source_mix")).where("passes > 0")
               .groupBy("doc_id").agg(F.max("passes").alias("_passes")))
     return (documents.join(passes, "doc_id")
