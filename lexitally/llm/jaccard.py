@@ -77,13 +77,15 @@ def runs_needed(recall: float = RECALL) -> int:
     """Runs after which a pair of equal sets' size at the threshold shares a bucket
     with probability ``recall``, even if that bucket was split at every level."""
     common = 2 * SIMILAR / (1 + SIMILAR)
-    found = (1 - math.exp(-common / SIMILAR)) * (1 - math.exp(-common * BRANCHES))
+    found = (1 - math.exp(-common / SIMILAR)) * (1 - math.exp(-common * BRANCHES)) ** LEVELS
     return math.ceil(math.log(1 - recall) / math.log(1 - found))
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's set in short: its size, two hashes of the whole, a sketch, the
-    buckets of all runs and the members sampled for splitting these."""
+    """Each text's set in short: its size, two hashes of the whole, a sketch and, for
+    each run, the buckets and the members sampled for splitting these.  Every run
+    samples anew, so it can find a pair that the others miss."""
+    runs = runs_needed()
     for batch in steps(batches):
         n = batch.num_rows
         grams, first = word_sets(batch["text"])
@@ -91,23 +93,29 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = np.repeat(np.arange(n), size)
         whole = [np.concatenate([[np.uint64(0)], np.cumsum(mix(grams + s))]) for s in numbers(2, 41)]
 
-        def lists(seeds: list[int], expected: float) -> pa.Array:
-            found, owner = (np.concatenate(x) for x in zip(*(sampled(grams, text, size, s, expected) for s in seeds)))
+        def lists(seed: int, expected: float) -> pa.Array:
+            """A list for each run of each text."""
+            draws = [sampled(grams, text, size, seed + r, expected) for r in range(runs)]
+            found = np.concatenate([d for d, _ in draws])
+            owner = np.concatenate([t * runs + r for r, (_, t) in enumerate(draws)])
             order = np.argsort(owner, kind="stable")
-            offsets = np.searchsorted(owner[order], np.arange(n + 1)).astype(np.int32)
+            offsets = np.searchsorted(owner[order], np.arange(n * runs + 1)).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, pa.array(found[order]))
 
+        drawn = pa.StructArray.from_arrays(
+            [lists(100, 1 / SIMILAR), *(lists(100 * (i + 2), BRANCHES) for i in range(LEVELS))],
+            ["buckets", *(f"split{i}" for i in range(LEVELS))])
+
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(size, pa.int32()),
              *(pa.array((w[first[1:]] - w[first[:-1]]).view(np.int64)) for w in whole),
              pa.array([s.tobytes() for s in sketches(grams, text, n)], pa.binary()),
-             lists([100 + r for r in range(runs_needed())], 1 / SIMILAR),
-             *(lists([200 + i], BRANCHES) for i in range(LEVELS))],
-            ["doc_id", "size", "one", "two", "sketch", "buckets", *(f"split{i}" for i in range(LEVELS))])
+             pa.ListArray.from_arrays(np.arange(0, n * runs + 1, runs, dtype=np.int32), drawn)],
+            ["doc_id", "size", "one", "two", "sketch", "runs"])
 
 
-DESCRIBED = ("doc_id bigint, size int, one bigint, two bigint, sketch binary, buckets array<bigint>, "
-             + ", ".join(f"split{i} array<bigint>" for i in range(LEVELS)))
+DESCRIBED = ("doc_id bigint, size int, one bigint, two bigint, sketch binary, runs array<struct<buckets: array<bigint>, "
+             + ", ".join(f"split{i}: array<bigint>" for i in range(LEVELS)) + ">>")
 
 
 def sketch_links(one: dict, two: dict) -> np.ndarray:
@@ -191,7 +199,8 @@ def linked_in_groups(rows: DataFrame, group: str, columns: list[str],
 
 def leaf_buckets(sets: DataFrame, space: Workspace) -> DataFrame:
     """``bucket, doc_id, size, sketch`` of all buckets to be searched by brute force."""
-    rows = sets.withColumn("bucket", F.explode("buckets")).drop("buckets", "one", "two")
+    rows = (sets.select("doc_id", "size", "sketch", F.inline("runs"))
+            .withColumn("bucket", F.explode("buckets")).drop("buckets"))
     leaves = None
     for level in range(LEVELS + 1):
         # Stored first, so that Spark can split the join at a very large bucket.

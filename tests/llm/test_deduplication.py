@@ -82,6 +82,22 @@ def test_near_duplicates(spark):
     assert {i: (r.class_id, r.n_links) for i, r in found.items()} == {i: (root[s], links[s]) for i, s in own.items()}
 
 
+def test_near_duplicates_made_of_widely_shared_passages(spark):
+    # Made-up texts: over 500 different ones hold each passage, so every bucket of a passage is split.
+    pick = random.Random(3)
+    passages = [[f"p{i}w{j}" for j in range(100)] for i in range(24)]
+    rows = []
+    for i in range(0, 2600, 2):
+        words = sum(pick.sample(passages, 6), [])
+        at = pick.randrange(500)
+        rows += [(i, " ".join(words), None, 0),
+                 (i + 1, " ".join([*words[:at], *(f"new{i}w{j}" for j in range(58)), *words[at + 58:]]), None, 0)]
+    found = {r.doc_id: r.class_id for r in similar_documents(
+        spark.createDataFrame(rows, SCHEMA), Workspace(spark, "test")).collect()}
+    lost = sum(found[i] != found[i + 1] for i in range(0, 2600, 2))
+    assert lost <= 5  # of 1300; the wanted recall lets 2.6 go on average
+
+
 def test_repeated_lines(spark):
     long = [f"this is the long line number {i} of ten words" for i in range(8)]
     rows = [(1, "\n".join(["start", *long[:4]]), "a", 0),
