@@ -1,9 +1,9 @@
 """Removing blocks of lines that an earlier document already holds.
 
-Documents that overlap are found through rare lines: lines long enough to be more
-than chance and used once in a document.  Each such line pairs a document with the
-first one that holds it.  Every pair is aligned as patience diff does it, and the
-blocks that both have in common are deleted from the later document.
+Documents that overlap are found through runs of neighbouring lines that are long
+enough to be more than chance.  Each run pairs a document with the first one that
+holds it.  Every pair is aligned as patience diff does it, and the blocks that both
+have in common are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -13,19 +13,45 @@ from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.llm.words import steps
+from lexitally.llm.words import mix, numbers, steps
 from lexitally.llm.workspace import Workspace
 from lexitally.sources.tables import read_table
 
 MIN_WORDS = 10
-LINES = "doc_id bigint, place int, rank int, line binary, words int, once boolean"
-
-
-def document_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+LINES = "doc_id bigint, place int, rank int, line binary, words int, runs array<bigint>"
+FACTOR = int(numbers(1, 51)[0])
+
+
+def powers(base: int, count: int) -> np.ndarray:
+    """``base ** 0, base ** 1, ...`` modulo 2 ** 64."""
+    values = np.full(count, base, np.uint64)
+    values[:1] = 1
+    return np.multiply.accumulate(values)
+
+
+def line_runs(keys: np.ndarray, words: np.ndarray, rank: np.ndarray, least: int) -> pa.Array:
+    """For each line the hash of the shortest run of ``least`` words that begins with
+    it, if there is one."""
+    n = len(keys)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(keys * powers(FACTOR, n))])
+    read = np.concatenate([[0], np.cumsum(words)])
+    begin = np.flatnonzero(rank == 0)
+    size = np.diff(begin, append=n)
+    last = np.repeat(begin + size, size)
+    shortest = np.searchsorted(read, read[:-1] + max(least, 1))
+    start = np.flatnonzero(shortest <= last)
+    end = shortest[start]
+    hashes = mix((total[end] - total[start]) * powers(pow(FACTOR, -1, 1 << 64), n)[start])
+    offsets = np.searchsorted(start, np.arange(n + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))
+
+
+def document_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """One row for each line that isn't blank: its place among all lines of the
     document and its rank among those that aren't blank.  The nth use of a line in a document
     has its own hash, so it is aligned with the nth use elsewhere."""
@@ -33,17 +59,20 @@ def document_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             lines = [x.strip() for x in (text or "").split("\n")]
-            uses, seen, rank = Counter(lines), Counter(), 0
+            seen, rank = Counter(), 0
             for place, line in enumerate(lines):
                 if line:
                     seen[line] += 1
                     key = blake2b(f"{seen[line]} {line}".encode(), digest_size=16).digest()
-                    rows.append((doc_id, place, rank, key, len(line.split()), uses[line] == 1))
+                    rows.append((doc_id, place, rank, key, len(line.split())))
                     rank += 1
-        columns = list(zip(*rows)) or [()] * 6
-        kinds = pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int32(), pa.bool_()
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         ["doc_id", "place", "rank", "line", "words", "once"])
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int32()
+        _, _, rank, line, words = columns
+        runs = line_runs(np.frombuffer(b"".join(line), np.uint64)[::2], np.array(words, np.int64),
+                         np.array(rank, np.int64), min_words)
+        yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(columns, kinds)), runs],
+                                         ["doc_id", "place", "rank", "line", "words", "runs"])
 
 
 def patience(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -92,14 +121,16 @@ def repeated_lines(documents: DataFrame, space: Workspace, min_words: int = MIN_
     Rows without ``doc_id`` take no part.  Rows with the same ``doc_id`` are one
     document.  Lines are compared without white space at their ends.
     """
-    lines = space.keep(
-        documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(document_lines, LINES)
-        .dropDuplicates(["doc_id", "line"]), "lines")
-    rare = lines.where(f"once AND words >= {int(min_words)}")
-    first = (rare.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("latest"))
-             .where("earlier < latest").select("line", "earlier"))
-    partners = space.keep(rare.join(first, "line").where("doc_id > earlier")
+    found = space.keep(
+        documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+        .mapInArrow(lambda batches: document_lines(batches, min_words), LINES), "found")
+    runs = found.select("doc_id", F.explode("runs").alias("run"))
+    first = (runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("latest"))
+             .where("earlier < latest").select("run", "earlier"))
+    partners = space.keep(runs.join(first, "run").where("doc_id > earlier")
                           .select("doc_id", "earlier").distinct(), "partners")
+    lines = space.keep(found.drop("runs").dropDuplicates(["doc_id", "line"]), "lines")
+    space.drop("found")
     # Only lines that a pair has in common travel on, never whole partners.
     other = lines.select(F.col("doc_id").alias("earlier"), "line", F.col("rank").alias("earlier_rank"))
     matches = (lines.join(partners, "doc_id").join(other, ["earlier", "line"])

@@ -113,6 +113,18 @@ def test_repeated_lines(spark):
     assert found[5].text is None and found[6].text == ""
 
 
+def removed_lines(spark, texts: list[list[str]]) -> list[int]:
+    rows = [(i, "\n".join(lines), None, 0) for i, lines in enumerate(texts)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA), Workspace(spark, "test")).collect()
+    return [r.n_removed for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_repeated_blocks_of_short_or_repeated_lines(spark):
+    verse = [f"short line {i}" for i in range(6)]
+    twice = [f"this is the long line number {i} of ten words" for i in range(3)] * 2
+    assert removed_lines(spark, [["a", *verse], ["b", *verse, "c"], twice, [*twice, "d"], verse[:3]]) == [0, 6, 0, 6, 0]
+
+
 def test_patience_keeps_the_longest_ascending_series():
     assert patience([(0, 5), (1, 0), (2, 1), (3, 9), (4, 2)]) == [(1, 0), (2, 1), (4, 2)]
     assert patience([]) == []
