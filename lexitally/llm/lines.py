@@ -2,8 +2,10 @@
 
 Documents that overlap are found through runs of neighbouring lines that are long
 enough to be more than chance.  Each run pairs a document with the first one that
-holds it.  Every pair is aligned as patience diff does it, and the blocks that both
-have in common are deleted from the later document.
+holds it.  Longer runs have first holders of their own, so a document also meets an
+earlier one that holds the same lines in the same order.  Every pair is aligned as
+patience diff does it, and the blocks that both have in common are deleted from the
+later document.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ def powers(base: int, count: int) -> np.ndarray:
 
 
 def line_runs(keys: np.ndarray, words: np.ndarray, rank: np.ndarray, least: int) -> pa.Array:
-    """For each line the hash of the shortest run of ``least`` words that begins with
-    it, if there is one."""
+    """For each line the hashes of runs that begin with it: the shortest one of
+    ``least`` words, those longer by 1, 3, 7, ... lines, and the whole document."""
     n = len(keys)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(keys * powers(FACTOR, n))])
     read = np.concatenate([[0], np.cumsum(words)])
@@ -45,10 +47,18 @@ def line_runs(keys: np.ndarray, words: np.ndarray, rank: np.ndarray, least: int)
     last = np.repeat(begin + size, size)
     shortest = np.searchsorted(read, read[:-1] + max(least, 1))
     start = np.flatnonzero(shortest <= last)
-    end = shortest[start]
+    whole = start[rank[start] == 0]
+    starts, ends, more = [whole], [last[whole]], 0
+    while len(start):
+        starts.append(start)
+        ends.append(shortest[start] + more)
+        more = 2 * more + 1
+        start = start[shortest[start] + more <= last[start]]
+    start, end = np.concatenate(starts), np.concatenate(ends)
     hashes = mix((total[end] - total[start]) * powers(pow(FACTOR, -1, 1 << 64), n)[start])
-    offsets = np.searchsorted(start, np.arange(n + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))
+    order = np.argsort(start, kind="stable")
+    offsets = np.searchsorted(start[order], np.arange(n + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(hashes[order].view(np.int64)))
 
 
 def document_lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:

@@ -125,6 +125,13 @@ def test_repeated_blocks_of_short_or_repeated_lines(spark):
     assert removed_lines(spark, [["a", *verse], ["b", *verse, "c"], twice, [*twice, "d"], verse[:3]]) == [0, 6, 0, 6, 0]
 
 
+def test_repeated_lines_meet_an_earlier_document_in_the_same_order(spark):
+    a, b, c, d, e = (f"this is the long line number {i} of ten words" for i in range(5))
+    assert removed_lines(spark, [[a, b], [b, a], [b, a]]) == [0, 1, 2]
+    # Each pair of neighbours has an earlier holder, but only the fourth text holds all in this order.
+    assert removed_lines(spark, [[c, d, e, "x", a, b], ["y", b, c], ["z"], [a, b, c, d, e], [a, b, c, d, e, "end"]])[4] == 5
+
+
 def test_patience_keeps_the_longest_ascending_series():
     assert patience([(0, 5), (1, 0), (2, 1), (3, 9), (4, 2)]) == [(1, 0), (2, 1), (4, 2)]
     assert patience([]) == []
