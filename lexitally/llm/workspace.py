@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from lexitally.session import new_work_dir
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 class Workspace:
@@ -23,14 +24,18 @@ class Workspace:
         self.spark = spark
         self.folder = new_work_dir(spark, job)
 
-    def keep(self, rows: DataFrame, name: str, **options: str) -> DataFrame:
-        """Write ``rows`` as table ``name``; ``options`` go to the Parquet writer."""
-        before = self.spark.conf.get(CLEANUP, "false")
-        self.spark.conf.set(CLEANUP, "true")
+    def keep(self, rows: DataFrame, name: str, arrow_rows: int | None = None, **options: str) -> DataFrame:
+        """Write ``rows`` as table ``name``; ``options`` go to the Parquet writer.  Python
+        tasks get ``arrow_rows`` rows at once, which saves memory where rows are large."""
+        settings = {CLEANUP: "true"} | ({ARROW_ROWS: str(arrow_rows)} if arrow_rows else {})
+        before = {key: self.spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            self.spark.conf.set(key, value)
         try:
             rows.write.options(**options).parquet(self._path(name))
         finally:
-            self.spark.conf.set(CLEANUP, before)
+            for key, value in before.items():
+                self.spark.conf.unset(key) if value is None else self.spark.conf.set(key, value)
         return self.spark.read.schema(rows.schema).parquet(self._path(name))
 
     def drop(self, *names: str) -> None:
