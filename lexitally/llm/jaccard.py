@@ -181,11 +181,14 @@ def compare_blocks(links: Callable[[dict, dict], np.ndarray]
     return compare
 
 
-def linked_in_groups(rows: DataFrame, group: str, columns: list[str],
+def linked_in_groups(members: DataFrame, rows: DataFrame, group: str, columns: list[str],
                      links: Callable[[dict, dict], np.ndarray], space: Workspace, name: str) -> DataFrame:
     """Compare all rows that share ``group``, in blocks of about ``SMALL``, so that
-    large groups are spread over many tasks.  Returns ``a, b, n_links``."""
-    parts = rows.groupBy(group).agg(F.ceil(F.count("*") / SMALL).alias("parts"), F.count("*").alias("n")).where("n > 1")
+    large groups are spread over many tasks.  ``members`` has one light row for each of
+    ``rows``.  Returns ``a, b, n_links``."""
+    # Stored first, so that Spark can split the join at a very large group.
+    parts = space.keep(members.groupBy(group).agg(F.ceil(F.count("*") / SMALL).alias("parts"), F.count("*").alias("n"))
+                       .where("n > 1"), f"{name}_parts")
     blocks = space.keep(
         rows.join(parts, group).groupBy(group, F.expr("pmod(xxhash64(doc_id), parts)").alias("part"))
         .agg(F.collect_list(F.struct(*columns)).alias("rows"), F.first("parts").alias("parts")), name)
@@ -198,28 +201,36 @@ def linked_in_groups(rows: DataFrame, group: str, columns: list[str],
 
 
 def leaf_buckets(sets: DataFrame, space: Workspace) -> DataFrame:
-    """``bucket, doc_id, size, sketch`` of all buckets to be searched by brute force."""
-    rows = (sets.select("doc_id", "size", "sketch", F.inline("runs"))
-            .withColumn("bucket", F.explode("buckets")).drop("buckets"))
+    """``bucket, doc_id`` of all buckets to be searched by brute force.  Most buckets hold
+    one document, so only ids are dealt to buckets."""
+    rows = sets.select("doc_id", F.posexplode("runs").alias("run", "drawn")).select(
+        "doc_id", "run", F.explode("drawn.buckets").alias("bucket"))
     leaves = None
     for level in range(LEVELS + 1):
         # Stored first, so that Spark can split the join at a very large bucket.
-        shared = space.keep(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), f"shared{level}")
-        rows = space.keep(rows.join(shared, "bucket"), f"level{level}")
-        large = rows.where(F.col("n") > SMALL)
-        # Mean similarity: how often two members agree in one of four sketch bytes.
-        alike = (large.select("bucket", "n", F.posexplode(F.array(*(F.expr(f"substring(sketch, {i}, 1)")
-                                                                    for i in (1, 33, 65, 97)))))
-                 .groupBy("bucket", "n", "pos", "col").count()
-                 .groupBy("bucket").agg(F.sum(F.col("count") * F.col("count") / (4.0 * F.col("n") * F.col("n"))).alias("alike"))
-                 .where(F.col("alike") < (ALIKE if level < LEVELS else -1.0)).select("bucket"))
+        shared = space.keep(rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+                            .where("n > 1"), f"shared{level}")
+        rows = space.keep(rows.join(shared.select("bucket"), "bucket"), f"level{level}")
+        if level == LEVELS:
+            leaves = leaves.union(rows.select("bucket", "doc_id"))
+            break
+        # How often members agree with one of them in four sketch bytes.
+        sample = F.array(*(F.expr(f"substring(sketch, {i}, 1)") for i in (1, 33, 65, 97)))
+        large = shared.where(F.col("n") > SMALL)
+        sketch = sets.select("doc_id", sample.alias("bytes"))
+        first = space.keep(large.join(sketch.toDF("first", "bytes"), "first").select("bucket", F.col("bytes").alias("common")),
+                           f"first{level}")
+        same = F.expr("aggregate(zip_with(bytes, common, (x, y) -> int(x = y)), 0, (x, y) -> x + y) / 4")
+        alike = (rows.select("bucket", "doc_id").join(first, "bucket").join(sketch, "doc_id").groupBy("bucket")
+                 .agg(F.avg(same).alias("alike")).where(F.col("alike") < ALIKE).select("bucket"))
         alike = space.keep(alike, f"open{level}")
-        done = rows.join(alike, "bucket", "left_anti").select("bucket", "doc_id", "size", "sketch")
+        done = rows.join(alike, "bucket", "left_anti").select("bucket", "doc_id")
         leaves = done if leaves is None else leaves.union(done)
         if alike.isEmpty():
             break
-        rows = (rows.join(alike, "bucket").drop("n").withColumn("_next", F.explode(f"split{level}"))
-                .withColumn("bucket", F.xxhash64("bucket", "_next")).drop("_next", f"split{level}"))
+        rows = (rows.join(alike, "bucket").join(sets.select("doc_id", "runs"), "doc_id")
+                .select("doc_id", "run", "bucket", F.explode(F.expr(f"runs[run].split{level}")).alias("next"))
+                .select("doc_id", "run", F.xxhash64("bucket", "next").alias("bucket")))
     return leaves
 
 
@@ -239,8 +250,11 @@ def similar_documents(documents: DataFrame, space: Workspace) -> DataFrame:
     first = described.where("size > 0").groupBy(*whole).agg(F.min("doc_id").alias("set_id"))
     members = space.keep(described.select("doc_id", *whole).join(first, whole, "left")
                          .select("doc_id", F.coalesce("set_id", "doc_id").alias("set_id")).distinct(), "members")
-    sets = described.where("size > 0").join(members.where("doc_id = set_id").select("doc_id"), "doc_id", "left_semi")
-    likely = linked_in_groups(leaf_buckets(sets, space), "bucket", ["doc_id", "size", "sketch"],
+    sets = space.keep(described.where("size > 0").join(members.where("doc_id = set_id").select("doc_id"), "doc_id", "left_semi"),
+                      "sets")
+    space.drop("described")
+    leaves = leaf_buckets(sets, space)
+    likely = linked_in_groups(leaves, leaves.join(sets.select("doc_id", "size", "sketch"), "doc_id"), "bucket", ["doc_id", "size", "sketch"],
                               sketch_links, space, "buckets").select("a", "b")
     groups = connected(likely, space, "likely")
     groups = groups.union(groups.select("root", "root").distinct()).toDF("doc_id", "likely")
@@ -254,7 +268,7 @@ def similar_documents(documents: DataFrame, space: Workspace) -> DataFrame:
                 ["likely", "doc_id", "grams"])
 
     full = texts.join(groups, "doc_id").mapInArrow(full_sets, "likely bigint, doc_id bigint, grams binary")
-    links = space.keep(linked_in_groups(full, "likely", ["doc_id", "grams"], set_links, space, "full"), "links")
+    links = space.keep(linked_in_groups(groups, full, "likely", ["doc_id", "grams"], set_links, space, "full"), "links")
     counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
     roots = connected(links.select("a", "b"), space, "exact").withColumnRenamed("node", "set_id")
     return (members.join(counts, "set_id", "left").join(roots, "set_id", "left")
