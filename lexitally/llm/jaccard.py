@@ -200,27 +200,32 @@ def linked_in_groups(members: DataFrame, rows: DataFrame, group: str, columns: l
     return alone.union(pairs).mapInArrow(compare_blocks(links), "a bigint, b bigint, n_links bigint")
 
 
-def leaf_buckets(sets: DataFrame, space: Workspace) -> DataFrame:
-    """``bucket, doc_id`` of all buckets to be searched by brute force.  Most buckets hold
-    one document, so only ids are dealt to buckets."""
-    rows = sets.select("doc_id", F.posexplode("runs").alias("run", "drawn")).select(
-        "doc_id", "run", F.explode("drawn.buckets").alias("bucket"))
+def leaf_buckets(sets: DataFrame, chosen: DataFrame, space: Workspace) -> DataFrame:
+    """``bucket, doc_id`` of all buckets to be searched by brute force, for the sets in
+    ``chosen``.  Most buckets hold one document, so only ids are dealt to buckets.
+
+    The hints keep Spark from sending tables that grow with the documents to all tasks.
+    """
+    rows = (sets.where("size > 0").select("doc_id", F.col("runs.buckets").alias("drawn"))
+            .join(chosen.hint("merge"), "doc_id", "left_semi")
+            .select("doc_id", F.posexplode("drawn").alias("run", "buckets"))
+            .select("doc_id", "run", F.explode("buckets").alias("bucket")))
     leaves = None
     for level in range(LEVELS + 1):
         # Stored first, so that Spark can split the join at a very large bucket.
         shared = space.keep(rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
                             .where("n > 1"), f"shared{level}")
-        rows = space.keep(rows.join(shared.select("bucket"), "bucket"), f"level{level}")
+        rows = space.keep(rows.join(shared.select("bucket").hint("merge"), "bucket"), f"level{level}")
         if level == LEVELS:
             leaves = leaves.union(rows.select("bucket", "doc_id"))
             break
         # How often members agree with one of them in four sketch bytes.
-        sample = F.array(*(F.expr(f"substring(sketch, {i}, 1)") for i in (1, 33, 65, 97)))
+        sample = F.concat(*(F.expr(f"substring(sketch, {i}, 1)") for i in (1, 33, 65, 97)))
         large = shared.where(F.col("n") > SMALL)
         sketch = sets.select("doc_id", sample.alias("bytes"))
         first = space.keep(large.join(sketch.toDF("first", "bytes"), "first").select("bucket", F.col("bytes").alias("common")),
                            f"first{level}")
-        same = F.expr("aggregate(zip_with(bytes, common, (x, y) -> int(x = y)), 0, (x, y) -> x + y) / 4")
+        same = F.expr(" + ".join(f"int(substring(bytes, {i}, 1) = substring(common, {i}, 1))" for i in range(1, 5))) / 4
         alike = (rows.select("bucket", "doc_id").join(first, "bucket").join(sketch, "doc_id").groupBy("bucket")
                  .agg(F.avg(same).alias("alike")).where(F.col("alike") < ALIKE).select("bucket"))
         alike = space.keep(alike, f"open{level}")
@@ -228,8 +233,9 @@ def leaf_buckets(sets: DataFrame, space: Workspace) -> DataFrame:
         leaves = done if leaves is None else leaves.union(done)
         if alike.isEmpty():
             break
-        rows = (rows.join(alike, "bucket").join(sets.select("doc_id", "runs"), "doc_id")
-                .select("doc_id", "run", "bucket", F.explode(F.expr(f"runs[run].split{level}")).alias("next"))
+        split = sets.select("doc_id", F.col(f"runs.split{level}").alias("split"))
+        rows = (space.keep(rows.join(alike, "bucket"), f"split{level}").join(split, "doc_id")
+                .select("doc_id", "run", "bucket", F.explode(F.expr("split[run]")).alias("next"))
                 .select("doc_id", "run", F.xxhash64("bucket", "next").alias("bucket")))
     return leaves
 
@@ -250,12 +256,9 @@ def similar_documents(documents: DataFrame, space: Workspace) -> DataFrame:
     first = described.where("size > 0").groupBy(*whole).agg(F.min("doc_id").alias("set_id"))
     members = space.keep(described.select("doc_id", *whole).join(first, whole, "left")
                          .select("doc_id", F.coalesce("set_id", "doc_id").alias("set_id")).distinct(), "members")
-    sets = space.keep(described.where("size > 0").join(members.where("doc_id = set_id").select("doc_id"), "doc_id", "left_semi"),
-                      "sets")
-    space.drop("described")
-    leaves = leaf_buckets(sets, space)
-    likely = linked_in_groups(leaves, leaves.join(sets.select("doc_id", "size", "sketch"), "doc_id"), "bucket", ["doc_id", "size", "sketch"],
-                              sketch_links, space, "buckets").select("a", "b")
+    leaves = leaf_buckets(described, members.where("doc_id = set_id").select("doc_id"), space)
+    drawn = leaves.join(described.select("doc_id", "size", "sketch").hint("merge"), "doc_id")
+    likely = linked_in_groups(leaves, drawn, "bucket", ["doc_id", "size", "sketch"], sketch_links, space, "buckets").select("a", "b")
     groups = connected(likely, space, "likely")
     groups = groups.union(groups.select("root", "root").distinct()).toDF("doc_id", "likely")
 
@@ -267,7 +270,7 @@ def similar_documents(documents: DataFrame, space: Workspace) -> DataFrame:
                  pa.array([grams[a:b].tobytes() for a, b in zip(start, start[1:])], pa.binary())],
                 ["likely", "doc_id", "grams"])
 
-    full = texts.join(groups, "doc_id").mapInArrow(full_sets, "likely bigint, doc_id bigint, grams binary")
+    full = texts.join(groups.hint("merge"), "doc_id").mapInArrow(full_sets, "likely bigint, doc_id bigint, grams binary")
     links = space.keep(linked_in_groups(groups, full, "likely", ["doc_id", "grams"], set_links, space, "full"), "links")
     counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
     roots = connected(links.select("a", "b"), space, "exact").withColumnRenamed("node", "set_id")
