@@ -23,10 +23,11 @@ from lexitally.sources.tables import read_table
 
 SAMPLE = 20_000  # the tree is fitted on at most so many vectors; every vector is indexed
 BRANCHES = 8
-LEAF = 300  # a leaf holds about so many vectors, as far as the sample allows
+LEAF = 4  # a leaf holds at most about so many times the square root of the number of vectors
 BLOCK = 1_000  # vectors compared with as many queries in one step
 CALIBRATION = 200  # queries with exact answers
 RECALL = 0.97
+FIRST = 2  # the nearest leaves, in which each query finds its first neighbours
 USABLE = ("vec_id IS NOT NULL AND embedding IS NOT NULL AND exists(embedding, x -> x != 0) AND "
           "NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('inf'))")
 
@@ -82,12 +83,13 @@ class Tree:
 
 
 def grow_tree(sample: np.ndarray, total: int, longest: float, rounds: int = 8) -> Tree:
-    """Split the sample by k-means until a node stands for at most ``LEAF`` of all
-    ``total`` vectors or holds too few different ones."""
+    """Split the sample by k-means until a node stands for few of all ``total`` vectors
+    or holds too few different ones.  Leaves grow with the square root of ``total``, as
+    their number does: a search then neither visits too many nor compares too much."""
     tree = Tree([], [], longest)
     rows, tree.leaves = tree.lift(sample), 0
     pick = np.random.default_rng(0)
-    least = max(2 * BRANCHES, LEAF * len(sample) / max(total, 1))
+    least = max(2 * BRANCHES, LEAF * len(sample) / max(total, 1) ** 0.5)
 
     def split(members: np.ndarray) -> int:
         different = np.unique(rows[members], axis=0) if len(members) > least else ()
@@ -113,10 +115,10 @@ def grow_tree(sample: np.ndarray, total: int, longest: float, rounds: int = 8) -
     return tree
 
 
-def best_pairs(queries: tuple[np.ndarray, np.ndarray], block: tuple[np.ndarray, np.ndarray], most: int
-               ) -> pa.RecordBatch:
-    """For each query the ``most`` vectors of a block with the largest inner
-    products, ties to the smaller id, without the query's own row."""
+def best_pairs(queries: tuple[np.ndarray, np.ndarray], block: tuple[np.ndarray, np.ndarray], most: int,
+               least: np.ndarray | float = -np.inf) -> pa.RecordBatch:
+    """For each query the ``most`` vectors of a block with the largest inner products,
+    from ``least`` upwards, ties to the smaller id, without the query's own row."""
     order = np.argsort(block[0], kind="stable")
     ids, rows = block[0][order], block[1][order]
     # Unlike a matrix product, this gives equal vectors exactly equal results.
@@ -124,7 +126,7 @@ def best_pairs(queries: tuple[np.ndarray, np.ndarray], block: tuple[np.ndarray,
     scores[queries[0][:, None] == ids] = -np.inf
     best = np.argsort(-scores, axis=1, kind="stable")[:, :most]
     found = np.take_along_axis(scores, best, 1)
-    real = found > -np.inf
+    real = (found > -np.inf) & (found >= np.reshape(least, (-1, 1)))
     return pa.RecordBatch.from_arrays(
         [pa.array(np.broadcast_to(queries[0][:, None], best.shape)[real]), pa.array(ids[best][real]),
          pa.array(found[real])], ["query_id", "vec_id", "score"])
@@ -182,30 +184,50 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, space: Workspace, mo
         gained += [home[query].get(leaf, 0) for leaf in tree.nearest_leaves(vector, tree.leaves)]
     visits = int(np.searchsorted(np.cumsum(gained), recall * gained.sum())) + 1
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves = [shared.value[0].nearest_leaves(q, visits) for q in matrix(batch["embedding"])]
-            yield pa.RecordBatch.from_arrays([pa.array(leaves, pa.list_(pa.int32())), *batch.columns],
-                                             ["leaves", *batch.schema.names])
-
-    def blocks(table: DataFrame, name: str) -> DataFrame:
-        """The rows of each leaf in blocks of about ``BLOCK``, so a leaf of any size
-        is compared by many tasks."""
-        parts = table.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-        return (table.join(parts, "leaf").groupBy("leaf", F.expr("pmod(xxhash64(vec_id), parts)").alias("part"))
-                .agg(F.collect_list("vec_id").alias(f"{name}_ids"), F.collect_list("embedding").alias(name))
-                .drop("part"))
+    # Leaves are visited until they hold enough vectors, too.
+    size = np.zeros(tree.leaves, np.int64)
+    for leaf, count in index.groupBy("leaf").count().toArrow().to_pandas().itertuples(index=False):
+        size[leaf] = count
+
+    def visit(later: bool):
+        """Deal queries to their nearest leaves, or to all later ones: a row holds up to
+        ``BLOCK`` queries that visit the same leaf."""
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (b.slice(a, BLOCK) for b in batches for a in range(0, b.num_rows, BLOCK)):
+                orders = [np.array(shared.value[0].nearest_leaves(q, tree.leaves)) for q in matrix(batch["embedding"])]
+                ends = [max(visits, int(np.searchsorted(np.cumsum(size[x]), most + 1)) + 1) for x in orders]
+                turns = [x[FIRST:end] if later else x[:FIRST] for x, end in zip(orders, ends)]
+                leaf, query = np.concatenate(turns), np.repeat(np.arange(len(turns)), [len(x) for x in turns])
+                order = np.argsort(leaf, kind="stable")
+                leaves, begin = np.unique(leaf[order], return_index=True)
+                asked = pa.StructArray.from_arrays(batch.columns, batch.schema.names).take(pa.array(query[order]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(leaves, pa.int32()), pa.ListArray.from_arrays(pa.array(np.append(begin, len(order)), pa.int32()), asked)],
+                    ["leaf", "asked"])
+        return deal
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for one, one_ids, two, two_ids in zip(*(batch[c] for c in ("asked", "asked_ids", "rows", "rows_ids"))):
-                yield best_pairs((one_ids.values.to_numpy(), matrix(one.values)),
-                                 (two_ids.values.to_numpy(), matrix(two.values)), most)
-
-    wanted = (asked.mapInArrow(visit, "leaves array<int>, vec_id bigint, embedding array<float>")
-              .select(F.explode("leaves").alias("leaf"), "vec_id", "embedding"))
-    pairs = blocks(wanted, "asked").join(blocks(index, "rows"), "leaf").mapInArrow(compare, PAIRS)
-    return ranked(pairs, most).select("query_id", "rank", "vec_id", "score")
+            for one, two in zip(batch["asked"], batch["rows"]):
+                (ids, vectors, least), (row_ids, rows) = one.values.flatten(), two.values.flatten()
+                yield best_pairs((ids.to_numpy(), matrix(vectors)), (row_ids.to_numpy(), matrix(rows)), most, least.to_numpy())
+
+    # The rows of each leaf in blocks of about BLOCK, so many tasks compare a large leaf.
+    parts = space.keep(index.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("parts")), "parts")
+    blocks = space.keep(index.join(parts, "leaf").groupBy("leaf", F.expr("pmod(xxhash64(vec_id), parts)").alias("part"))
+                        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("rows")).drop("part"), "blocks")
+
+    def search(queries: DataFrame, later: bool) -> DataFrame:
+        dealt = queries.select("vec_id", "embedding", "least").mapInArrow(
+            visit(later), "leaf int, asked array<struct<vec_id: bigint, embedding: array<float>, least: double>>")
+        return space.keep(dealt.join(blocks, "leaf").select("asked", "rows").mapInArrow(compare, PAIRS), f"pairs{int(later)}")
+
+    least = F.lit(float("-inf"))
+    first = search(asked.withColumn("least", least), later=False)
+    # Later leaves return only what can still be among the nearest.
+    reached = ranked(first, most).where(F.col("rank") == most).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    second = search(asked.join(reached, "vec_id", "left").withColumn("least", F.coalesce("least", least)), later=True)
+    return ranked(first.union(second), most).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
