@@ -27,7 +27,8 @@ LEAF = 4  # a leaf holds at most about so many times the square root of the numb
 BLOCK = 1_000  # vectors compared with as many queries in one step
 CALIBRATION = 200  # queries with exact answers
 RECALL = 0.97
-FIRST = 2  # the nearest leaves, in which each query finds its first neighbours
+FIRST = 2  # leaves that a query visits in the first round
+WIDER = 4  # each later round ends after so many times as many leaves as the one before
 USABLE = ("vec_id IS NOT NULL AND embedding IS NOT NULL AND exists(embedding, x -> x != 0) AND "
           "NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('inf'))")
 
@@ -189,20 +190,20 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, space: Workspace, mo
     for leaf, count in index.groupBy("leaf").count().toArrow().to_pandas().itertuples(index=False):
         size[leaf] = count
 
-    def visit(later: bool):
-        """Deal queries to their nearest leaves, or to all later ones: a row holds up to
-        ``BLOCK`` queries that visit the same leaf."""
+    def visit(begin: int, end: int):
+        """Deal queries to the leaves that they visit from turn ``begin`` to ``end``: a row
+        holds up to ``BLOCK`` queries that visit the same leaf."""
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in (b.slice(a, BLOCK) for b in batches for a in range(0, b.num_rows, BLOCK)):
                 orders = [np.array(shared.value[0].nearest_leaves(q, tree.leaves)) for q in matrix(batch["embedding"])]
-                ends = [max(visits, int(np.searchsorted(np.cumsum(size[x]), most + 1)) + 1) for x in orders]
-                turns = [x[FIRST:end] if later else x[:FIRST] for x, end in zip(orders, ends)]
+                needed = [max(visits, int(np.searchsorted(np.cumsum(size[x]), most + 1)) + 1) for x in orders]
+                turns = [x[begin:min(end, n)] for x, n in zip(orders, needed)]
                 leaf, query = np.concatenate(turns), np.repeat(np.arange(len(turns)), [len(x) for x in turns])
                 order = np.argsort(leaf, kind="stable")
-                leaves, begin = np.unique(leaf[order], return_index=True)
+                leaves, starts = np.unique(leaf[order], return_index=True)
                 asked = pa.StructArray.from_arrays(batch.columns, batch.schema.names).take(pa.array(query[order]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(leaves, pa.int32()), pa.ListArray.from_arrays(pa.array(np.append(begin, len(order)), pa.int32()), asked)],
+                    [pa.array(leaves, pa.int32()), pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), asked)],
                     ["leaf", "asked"])
         return deal
 
@@ -217,17 +218,19 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, space: Workspace, mo
     blocks = space.keep(index.join(parts, "leaf").groupBy("leaf", F.expr("pmod(xxhash64(vec_id), parts)").alias("part"))
                         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("rows")).drop("part"), "blocks")
 
-    def search(queries: DataFrame, later: bool) -> DataFrame:
-        dealt = queries.select("vec_id", "embedding", "least").mapInArrow(
-            visit(later), "leaf int, asked array<struct<vec_id: bigint, embedding: array<float>, least: double>>")
-        return space.keep(dealt.join(blocks, "leaf").select("asked", "rows").mapInArrow(compare, PAIRS), f"pairs{int(later)}")
-
-    least = F.lit(float("-inf"))
-    first = search(asked.withColumn("least", least), later=False)
-    # Later leaves return only what can still be among the nearest.
-    reached = ranked(first, most).where(F.col("rank") == most).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
-    second = search(asked.join(reached, "vec_id", "left").withColumn("least", F.coalesce("least", least)), later=True)
-    return ranked(first.union(second), most).select("query_id", "rank", "vec_id", "score")
+    # In rounds that widen, so that most leaves return only what can still be among the nearest.
+    found = spark.createDataFrame([], f"{PAIRS}, rank int")
+    furthest = max(visits, int(np.searchsorted(np.cumsum(np.sort(size)), most + 1)) + 1)
+    begin, end = 0, FIRST
+    while begin < min(furthest, tree.leaves):
+        reached = found.where(F.col("rank") == most).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+        dealt = (asked.join(reached, "vec_id", "left")
+                 .select("vec_id", "embedding", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
+                 .mapInArrow(visit(begin, end), "leaf int, asked array<struct<vec_id: bigint, embedding: array<float>, least: double>>"))
+        pairs = dealt.join(blocks, "leaf").select("asked", "rows").mapInArrow(compare, PAIRS)
+        found = space.keep(ranked(found.drop("rank").union(pairs), most), f"found{end}")
+        begin, end = end, WIDER * end
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
