@@ -1,9 +1,11 @@
 """Words in their surroundings: which words follow each other more often than by chance,
-and an index that finds every line holding a word."""
+which word sequences many files share, and an index that finds every line holding a word."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import alpha_tokens, fold_token
@@ -41,6 +43,50 @@ def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_lifts(read_table(spark, tables_dir, "text_lines"), new_work_dir(spark, "collocations"))
 
 
+def shared_phrases(lines: DataFrame, folder: str, least: int = 3, one_in: int = 100) -> DataFrame:
+    """``phrase, n_words, n_files``: word sequences within lines that at least ``least``
+    files, and at least one in ``one_in`` of the files with words, hold.  A phrase inside
+    a longer one that as many files hold is left out.
+
+    Phrases grow by one word a round.  A longer phrase can only be frequent where two
+    frequent ones overlap, so each round reads only the places that the round before
+    kept, and there are as many rounds as the longest phrase has words.  ``folder``
+    receives the places and phrases of each round; both are stored before they are
+    joined, so Spark can split the join at a phrase that most files hold.
+    """
+    words = lines.select(F.monotonically_increasing_id().alias("row"), "file_id",
+                         F.transform(alpha_tokens("line"), fold_token).alias("words"))
+    files = words.where("size(words) > 0").agg(F.count_distinct("file_id")).first()[0]
+    pairs = F.expr("zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1), "
+                   "(a, b) -> struct(concat(a, ' ', b) AS phrase, b AS last))")
+    places = (words.where("size(words) > 1").select("row", "file_id", F.posexplode(pairs).alias("at", "pair"))
+              .select("row", "file_id", "at", "pair.*"))
+    after = Window.partitionBy("row").orderBy("at")
+    rounds: list[DataFrame] = []
+    while True:
+        n = len(rounds) + 2
+        rounds.append(materialize(
+            places.groupBy("phrase").agg(F.count_distinct("file_id").alias("n_files"))
+            .where((F.col("n_files") >= least) & (F.col("n_files") * one_in >= files))
+            .withColumn("n_words", F.lit(n)), f"{folder}/phrases{n}"))
+        if rounds[-1].isEmpty():
+            break
+        places = materialize(places.join(rounds[-1], "phrase", "left_semi"), f"{folder}/places{n}")
+        places = (places.withColumns({"next": F.lead("at").over(after), "last": F.lead("last").over(after)})
+                  .where("next = at + 1")
+                  .select("row", "file_id", "at", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last"))
+    phrases = materialize(reduce(DataFrame.union, rounds), f"{folder}/phrases")
+    inner = F.explode(F.array(F.expr("substring_index(phrase, ' ', n_words - 1)"),
+                              F.expr("substring_index(phrase, ' ', 1 - n_words)")))
+    longer = materialize(phrases.where("n_words > 2").select(inner.alias("phrase"), "n_files").distinct(), f"{folder}/inner")
+    return phrases.join(longer, ["phrase", "n_files"], "left_anti").select("phrase", "n_words", "n_files")
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set phrases, licence texts and footers: what at least 3 files and 1% of them share."""
+    return shared_phrases(read_table(spark, tables_dir, "text_lines"), new_work_dir(spark, "frequent_phrases"))
+
+
 def write_word_index(lines: DataFrame, index: str) -> None:
     """Write a search index of ``lines`` to the new folder ``index``: one row for each
     word of each line, ``word, line_id, file_id, line_no, cnt``.

@@ -9,9 +9,10 @@ large share of the rows holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexitally.functions.text import alpha_tokens, fold_token
 from lexitally.operators.counting import count_words
 from lexitally.plans.corpus import (
     FILE_TOKENS_SQL,
@@ -151,8 +152,51 @@ def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
                         new_work_dir(spark, "spelling_variants"))
 
 
+def diversity(lines: DataFrame, segment: int = 1_000) -> DataFrame:
+    """``file_id, n_tokens, n_segments, diversity``: how many different words a file uses
+    in each ``segment`` consecutive tokens, as a share and on average.  Unlike the share
+    in the whole file, it doesn't fall with the file's length.
+
+    Left-over tokens at the end form no segment; a file without any has no diversity.
+    Lines are put in order in blocks of 16,384 line numbers, so that no task holds a
+    whole file.
+    """
+    rows = lines.select("file_id", F.struct("file_id", F.shiftright("line_no", 14).alias("block")).alias("part"), "line_no",
+                        "line_id", F.transform(alpha_tokens("line"), fold_token).alias("words")).where("size(words) > 0")
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(size: str, part: str, *order: str) -> Column:
+        return F.coalesce(F.sum(F.expr(size)).over(earlier.partitionBy(part).orderBy(*order)), F.lit(0))
+
+    parts = rows.groupBy("part", "file_id").agg(F.sum(F.size("words")).alias("n"))
+    placed = (rows.withColumn("begin", before("size(words)", "part", "line_no", "line_id"))
+              .join(parts.select("part", before("n", "file_id", "part").alias("moved")), "part"))
+    found = (placed.select("file_id", (F.col("begin") + F.col("moved")).alias("begin"), F.posexplode("words").alias("at", "word"))
+             .select("file_id", F.expr(f"(begin + at) div {segment}").alias("number"), "word").distinct()
+             .groupBy("file_id", "number").agg(F.count(F.lit(1)).alias("different")))
+    totals = parts.groupBy("file_id").agg(F.sum("n").alias("n_tokens")).withColumn("n_segments", F.expr(f"n_tokens div {segment}"))
+    whole = totals["file_id"].eqNullSafe(found["file_id"]) & (found["number"] < totals["n_segments"])
+    return (totals.join(found, whole, "left").groupBy(totals["file_id"], "n_tokens", "n_segments")
+            .agg((F.avg("different") / segment).alias("diversity")))
+
+
+def lexical_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How varied the vocabulary of every file is, comparable between short and long files."""
+    return diversity(read_table(spark, tables_dir, "text_lines"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
+LEXICAL_DIVERSITY_SQL = """
+WITH r AS (SELECT file_id, line_no, line_id, row_number() OVER () AS r, regexp_extract_all(line, '[a-zA-Z]+') AS w FROM text_lines),
+t AS (SELECT file_id, line_no, line_id, r, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM r),
+o AS (SELECT file_id, lower(word) AS word, count(*) OVER (PARTITION BY file_id) AS n,
+             (row_number() OVER (PARTITION BY file_id ORDER BY line_no NULLS FIRST, line_id NULLS FIRST, r, i) - 1) // 1000 AS s FROM t),
+s AS (SELECT file_id, n, s, count(DISTINCT word) AS d FROM o GROUP BY ALL)
+SELECT file_id, n::BIGINT AS n_tokens, (n // 1000)::BIGINT AS n_segments, avg(d) FILTER (s < n // 1000) / 1000 AS diversity
+FROM s GROUP BY file_id, n
+"""
+
 _FILE_COUNTS_SQL = f"SELECT file_id, word, count(*) AS cnt FROM ({FILE_TOKENS_SQL}) GROUP BY file_id, word"
 
 TF_IDF_PER_FILE_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from datetime import datetime
 
 import duckdb
@@ -19,6 +20,7 @@ JOBS = [
     (vocabulary.vocabulary_overlap, vocabulary.VOCABULARY_OVERLAP_SQL, 2),
     (vocabulary.propose_corpus, vocabulary.PROPOSE_CORPUS_SQL, 1),
     (vocabulary.spelling_variants, vocabulary.SPELLING_VARIANTS_SQL, 1),
+    (vocabulary.lexical_diversity, vocabulary.LEXICAL_DIVERSITY_SQL, 1),
     (phrases.collocations, phrases.COLLOCATIONS_SQL, 2),
     (phrases.word_index, phrases.WORD_INDEX_SQL, 2),
 ]
@@ -130,3 +132,48 @@ def test_finding_a_word_reads_a_part_of_the_index(spark, data_dir, scratch):
         plan = plan.children().head()
     assert re.search(r"EqualTo\(word,", plan.toString())
     assert len(rows) <= plan.metrics().apply("numOutputRows").value() < index.count() / 4
+
+
+def phrases_by_counting(lines, least=3, one_in=100):
+    """All shared phrases of ``(file_id, line)`` rows, counting every sequence of every length."""
+    rows = [(f, [w.lower() for w in re.findall("[a-zA-Z]+", line or "")]) for f, line in lines]
+    files = len({f for f, words in rows if words and f is not None})
+    found, n = {}, 2
+    while True:
+        held = {(tuple(w[i:i + n]), f) for f, w in rows if f is not None for i in range(len(w) - n + 1)}
+        frequent = {p: c for p, c in Counter(p for p, _ in held).items() if c >= least and c * one_in >= files}
+        if not frequent:
+            return sorted((" ".join(p), len(p), c) for p, c in found.items())
+        for phrase, count in frequent.items():
+            for part in (phrase[1:], phrase[:-1]):
+                if found.get(part) == count:
+                    del found[part]
+        found |= frequent
+        n += 1
+
+
+def test_frequent_phrases(spark, store):
+    footer = "All rights-reserved, by THE author"
+    folder = store({1: ("a", [footer, "to be or not to be", None]), 2: ("a", [f"x {footer} y", "", "to be"]),
+                    3: (None, [footer, footer, "be or"]), 4: ("b", ["all rights", "not to be", "to", "be or"])})
+    assert rows_of(phrases.frequent_phrases(spark, folder)) == [
+        ("all rights", 2, 4), ("all rights reserved by the author", 6, 3), ("be or", 2, 3), ("to be", 2, 3)]
+
+
+def test_frequent_phrases_without_words(spark, store):
+    assert rows_of(phrases.frequent_phrases(spark, store({1: ("a", [None, "", "one"])}))) == []
+
+
+def test_frequent_phrases_match_counting(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    lines = duckdb.sql(f"SELECT file_id, line FROM read_parquet('{table_path(folder, 'text_lines')}')").fetchall()
+    found = rows_of(phrases.frequent_phrases(spark, folder))
+    assert found == phrases_by_counting(lines) and len(found) > 20
+
+
+def test_lexical_diversity(spark, store):
+    """Segments of four tokens run on across lines: ``a a b c`` has three different words,
+    ``c c c d`` two, and ``e`` is left over.  A short file has no segment."""
+    folder = store({1: ("a", ["a A b", None, "c c c", "c d, e"]), 2: ("a", ["one two"]), 3: ("a", ["", "12"])})
+    lines = spark.read.parquet(table_path(folder, "text_lines"))
+    assert rows_of(vocabulary.diversity(lines, segment=4)) == [(1, 9, 2, 0.625), (2, 2, 0, None)]
