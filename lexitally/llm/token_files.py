@@ -17,11 +17,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lexitally.llm.words import chunks_before_words, steps
-from lexitally.llm.workspace import Workspace, running_total
+from lexitally.llm.workspace import Workspace
 from lexitally.sources.tables import read_table
 
 END_ID = 1
@@ -79,10 +80,11 @@ class WordTokenizer:
         chunks = chunks_before_words(texts, between=(LETTERS, MARKS))
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
-        words = [x.rstrip() for x in chunks.distinct]
+        words = list(map(bytes.rstrip, chunks.distinct))
         self.learn([x for x in dict.fromkeys(words) if x not in self.seen])
-        encoded = [self.seen[x] for x in words]
-        return chunks.spread(np.frombuffer(b"".join(encoded), np.int32), np.array([len(x) // 4 for x in encoded], np.int64))
+        encoded = list(map(self.seen.__getitem__, words))
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        return chunks.spread(np.frombuffer(b"".join(encoded), np.int32), sizes)
 
 
 @lru_cache(maxsize=1)
@@ -121,6 +123,34 @@ def write_token_files(documents: DataFrame, definition: str, space: Workspace, n
     return space.keep(encode_documents(ordered, definition), name, **WRITER)
 
 
+def token_positions(tokens: DataFrame, space: Workspace) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` of each document in token files: where its
+    ids begin in the whole sequence, how many there are and their checksum.
+
+    The files are in order already.  Each task adds up the rows that it reads, and each
+    piece of a file is then moved to where the pieces before it end.
+    """
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch["ids"]]
+            sizes = batch["n_tokens"].to_numpy().astype(np.int64)
+            ends = total + np.cumsum(sizes)
+            total = int(ends[-1]) if len(ends) else total
+            yield pa.RecordBatch.from_arrays(
+                [batch["piece"], batch["doc_id"], pa.array(ends - sizes), pa.array(sizes), pa.array(sums, pa.int64())],
+                ["piece", "doc_id", "before", "n_tokens", "ids_crc32"])
+
+    piece = F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("piece")
+    rows = space.keep(tokens.select(piece, "doc_id", "n_tokens", "ids").mapInArrow(
+        add_up, "piece bigint, doc_id bigint, before bigint, n_tokens bigint, ids_crc32 bigint"), "positions")
+    earlier = Window.orderBy("low", "high", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (rows.groupBy("piece").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                        F.min("before").alias("first"), F.sum("n_tokens").alias("size"))
+              .select("piece", (F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first")).alias("move")))
+    return rows.join(pieces, "piece").select("doc_id", (F.col("before") + F.col("move")).alias("start"), "n_tokens", "ids_crc32")
+
+
 def token_file_index(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Write all documents as token files, read them back and return for each
     document where its ids begin in the whole sequence, how many there are and
@@ -132,16 +162,4 @@ def token_file_index(spark: SparkSession, tables_dir: str, tokenizer: str | None
     with open(path, encoding="utf-8") as file:
         definition = file.read()
     space = Workspace(spark, "token_files")
-    tokens = write_token_files(read_table(spark, tables_dir, "documents"), definition, space)
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["n_tokens"].cast(pa.int64()), pa.array(sums, pa.int64())],
-                ["doc_id", "n_tokens", "ids_crc32"])
-
-    # Stored, as Spark reads twice what it deals by range.
-    checked = space.keep(tokens.mapInArrow(check, "doc_id bigint, n_tokens bigint, ids_crc32 bigint"), "checked")
-    return (running_total(space, checked, ["doc_id"], "n_tokens")
-            .selectExpr("doc_id", "before AS start", "n_tokens", "ids_crc32"))
+    return token_positions(write_token_files(read_table(spark, tables_dir, "documents"), definition, space), space)

@@ -153,4 +153,4 @@ def chunks_before_words(texts: pa.Array, space: np.ndarray = SPACE, spaces_follo
     ends = np.append(start, len(data)).astype(np.int64)
     pieces = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
-    return Chunks(pieces.dictionary.to_pylist(), pieces.indices.to_numpy(), np.searchsorted(start, offsets))
+    return Chunks(pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy(), np.searchsorted(start, offsets))

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 import random
+import struct
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from tokenizers import Tokenizer
 from lexitally.llm.fingerprints import common_length, fingerprint, likeness, neighbour_fingerprints
 from lexitally.llm.pieces import encode_pieces, load_model, model_bytes
 from lexitally.llm.quality import document_quality, quality_scores
-from lexitally.llm.token_files import write_token_files
+from lexitally.llm.token_files import token_positions, write_token_files
 from lexitally.llm.toxicity import document_toxicity, toxicity_scores
 from lexitally.llm.workspace import Workspace
 
@@ -61,6 +63,23 @@ def test_token_files_hold_the_library_s_ids(spark):
     assert [r.ids for r in rows] == expected and [r.n_tokens for r in rows] == [len(x) for x in expected]
 
 
+def test_positions_in_token_files(spark):
+    """Ids in many files, with a repeated and a missing ``doc_id``."""
+    ids = [None, 3, 3, *range(10, 400)]
+    rows = spark.createDataFrame([(d, 1 + i % 7, [i] * (1 + i % 7)) for i, d in enumerate(ids)],
+                                 "doc_id bigint, n_tokens int, ids array<int>")
+    space = Workspace(spark, "test")
+    ordered = rows.repartitionByRange(9, "doc_id").sortWithinPartitions("doc_id")
+    found = sorted(token_positions(space.keep(ordered, "tokens"), space).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == ids
+    assert [r.start for r in found] == [sum(r.n_tokens for r in found[:i]) for i in range(len(found))]
+    for r in found[3:]:
+        i = ids.index(r.doc_id)
+        assert r.ids_crc32 == zlib.crc32(struct.pack(f"<{r.n_tokens}I", *[i] * r.n_tokens))
+    space = Workspace(spark, "test")
+    assert token_positions(space.keep(rows.limit(0), "tokens"), space).count() == 0
+
+
 def test_pieces_round_trip_and_agree_with_the_library(spark):
     rows = encode_pieces(odd_documents(spark), model_bytes()).orderBy("doc_id").collect()
     assert [r.decoded for r in rows] == [t or "" for t in ODD]
