@@ -96,14 +96,15 @@ def _mode(job: F.Column, case_sensitive: F.Column) -> F.Column:
 
 def count_by_mode(lines: DataFrame, file_modes: DataFrame) -> DataFrame:
     """Counts per corpus in every tokenizer mode that some request needs:
-    ``corpus, mode, word, cnt``, for ``file_modes`` (``file_id, corpus, mode``).
+    ``corpus, mode, word, cnt``, for ``file_modes`` (``file_id, corpus, modes``).
 
     One pass over the lines: each line carries its file's set of modes (at
     most four), is tokenized once per mode, and one aggregate counts
-    ``(corpus, mode, word)``.
+    ``(corpus, mode, word)``.  ``file_modes`` should be a stored table: Spark
+    splits the lines of a huge file over several tasks only if nothing is
+    aggregated between the shuffle and the join.
     """
-    modes = file_modes.groupBy("file_id", "corpus").agg(F.collect_set("mode").alias("modes"))
-    per_mode = (lines.join(modes, "file_id")
+    per_mode = (lines.join(file_modes, "file_id")
                 .select("corpus", F.explode("modes").alias("mode"), "line"))
     mode, line = F.col("mode"), F.col("line")
     tokens = (F.when(mode == BOUNDARY, boundary_tokens(line))
@@ -131,7 +132,9 @@ def run_requests(accepted: DataFrame, files: DataFrame, lines: DataFrame,
         accepted.select("request_id", _mode(F.col("job"), F.col("case_sensitive")).alias("mode"),
                         F.explode("corpora").alias("corpus")), f"{work}/namings")
     file_modes = materialize(namings.select("corpus", "mode").distinct()
-                             .join(files.select("file_id", "corpus"), "corpus"), f"{work}/file_modes")
+                             .join(files.select("file_id", "corpus"), "corpus")
+                             .groupBy("file_id", "corpus").agg(F.collect_set("mode").alias("modes")),
+                             f"{work}/file_modes")
 
     # Most-used-word requests keep one row each; they are split from the
     # others before the per-request totals, so no total is computed twice.

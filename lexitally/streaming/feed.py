@@ -29,6 +29,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lexitally.functions.text import alpha_tokens
 from lexitally.operators.counting import count_words
@@ -45,6 +46,8 @@ CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.e
 WINDOW = "10 minutes"
 WINDOW_SECONDS = 600
 MAX_DELAY = "30 minutes"
+BURST_LEAST = 10  # uses in the hour
+BURST_FACTOR = 5  # times the hourly average of the day before
 TOTALS = "_totals"  # folder of compacted counts; the underscore hides it from table scans
 
 
@@ -249,6 +252,80 @@ def count_feed_sources(spark: SparkSession, feed_path: str, changelog: str, chec
     run_to_parts(feed, activity, changelog, checkpoint, available_now)
 
 
+def word_bursts(hours: DataFrame) -> DataFrame:
+    """The hours in which a word is used at least ``BURST_LEAST`` times and
+    ``BURST_FACTOR`` times as often as in an average hour of the 24 before:
+    ``hour_start, word, cnt, before_cnt``, from counts ``hour_start, word, cnt``."""
+    day_before = (Window.partitionBy("word").orderBy(F.unix_seconds("hour_start"))
+                  .rangeBetween(-24 * 3600, -3600))
+    return (hours.withColumn("before_cnt", F.coalesce(F.sum("cnt").over(day_before), F.lit(0)))
+            .where((F.col("cnt") >= BURST_LEAST) & (24 * F.col("cnt") >= BURST_FACTOR * F.col("before_cnt")))
+            .select("hour_start", "word", "cnt", "before_cnt"))
+
+
+def _bursts_between(spark: SparkSession, folder: str, after: Column, upto: Column | None = None) -> DataFrame:
+    """Bursts of the hours that end later than ``after`` and, if given, no later than
+    ``upto``.  Only these hours' counts and those of the day before are read."""
+    end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+    hours = current_values(spark, f"{folder}/hours", ["hour_start", "word"], ["cnt"])
+    hours = hours.where(end + F.expr("INTERVAL 24 HOURS") > after)
+    if upto is not None:
+        hours = hours.where(end <= upto)
+    return word_bursts(hours).where(end > after)
+
+
+def _closed_until(spark: SparkSession, folder: str, batch_id: int | None = None) -> Column:
+    """No message that counts can still reach an hour that ends by this time.  With
+    ``batch_id``, as it was before that batch."""
+    clock = spark.read.schema("latest timestamp, batch_id bigint").parquet(f"{folder}/clock")
+    if batch_id is not None:
+        clock = clock.where(F.col("batch_id") < batch_id)
+    latest = clock.agg(F.unix_micros(F.max("latest"))).first()[0]
+    return F.timestamp_micros(F.lit(latest or 0)) - F.expr(f"INTERVAL {MAX_DELAY}")
+
+
+def report_feed_bursts(spark: SparkSession, feed_path: str, folder: str, checkpoint: str,
+                       available_now: bool = True) -> None:
+    """Report words that suddenly become frequent, below ``folder``:
+
+    * ``hours``: running word counts per hour of production time;
+    * ``clock``: the latest arrival of each micro-batch;
+    * ``bursts``: the bursts of each hour, written once, when no message that counts
+      can reach the hour any more.
+
+    The feed must arrive in ``ingested_at`` order across micro-batches.  Each batch
+    writes folders of its own, so a batch repeated after a stop replaces itself.
+    """
+    use_disk_state(spark)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch = batch.persist()
+        (count_words(alpha_words(counted(batch), FOLD_TOKEN,
+                                 keep=[F.date_trunc("hour", "produced_at").alias("hour_start")]), ["hour_start"])
+         .write.mode("overwrite").parquet(f"{folder}/hours/batch_id={batch_id}"))
+        (batch.agg(F.max("ingested_at").alias("latest"))
+         .write.mode("overwrite").parquet(f"{folder}/clock/batch_id={batch_id}"))
+        batch.unpersist()
+        (_bursts_between(session, folder, _closed_until(session, folder, batch_id), _closed_until(session, folder))
+         .write.mode("overwrite").parquet(f"{folder}/bursts/batch_id={batch_id}"))
+
+    writer = (distinct_messages(read_feed(spark, feed_path)).writeStream.foreachBatch(report)
+              .option("checkpointLocation", checkpoint))
+    query = (writer.trigger(availableNow=True) if available_now
+             else writer.trigger(processingTime="1 minute")).start()
+    if available_now:
+        query.awaitTermination()
+
+
+def reported_bursts(spark: SparkSession, folder: str, ended: bool = False) -> DataFrame:
+    """The bursts reported so far.  If the feed has ``ended``, its last hours are
+    final as well and are added."""
+    columns = ["hour_start", "word", "cnt", "before_cnt"]
+    rows = spark.read.option("basePath", f"{folder}/bursts").parquet(f"{folder}/bursts").select(*columns)
+    return rows.union(_bursts_between(spark, folder, _closed_until(spark, folder))) if ended else rows
+
+
 def window_counts(spark: SparkSession, changelog: str) -> DataFrame:
     """Current per-window word counts."""
     return current_values(spark, changelog, ["window_start", "word"], ["cnt"])
@@ -304,6 +381,13 @@ def streaming_source_activity(spark: SparkSession, tables_dir: str) -> DataFrame
                           ["n_messages", "n_tokens"])
 
 
+def streaming_word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that suddenly become frequent in the feed, compared with the day before."""
+    work = new_work_dir(spark, "streaming_word_bursts")
+    report_feed_bursts(spark, _feed(tables_dir), work, f"{work}/checkpoint")
+    return reported_bursts(spark, work, ended=True)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _DISTINCT_FEED_SQL = "(SELECT DISTINCT ON (msg_id) * FROM line_feed)"
@@ -349,3 +433,19 @@ SELECT source, date_trunc('hour', produced_at) AS hour_start, count(*)::BIGINT A
 FROM {_DISTINCT_FEED_SQL} WHERE produced_at IS NOT NULL
 GROUP BY 1, 2
 """
+
+STREAMING_WORD_BURSTS_SQL = f"""
+WITH hours AS (
+  SELECT date_trunc('hour', produced_at) AS hour_start, lower(t) AS word, count(*)::BIGINT AS cnt
+  FROM (SELECT produced_at, unnest(regexp_extract_all(line, '[a-zA-Z]+')) AS t
+        FROM {_DISTINCT_FEED_SQL}
+        WHERE produced_at IS NOT NULL AND ingested_at <= produced_at + INTERVAL 30 MINUTE)
+  GROUP BY 1, 2)
+SELECT now.hour_start, now.word, now.cnt, coalesce(sum(before.cnt), 0)::BIGINT AS before_cnt
+FROM hours AS now LEFT JOIN hours AS before
+  ON before.word = now.word AND before.hour_start < now.hour_start
+ AND before.hour_start >= now.hour_start - INTERVAL 24 HOUR
+WHERE now.cnt >= 10
+GROUP BY now.hour_start, now.word, now.cnt
+HAVING 24 * now.cnt >= 5 * coalesce(sum(before.cnt), 0)
+"""

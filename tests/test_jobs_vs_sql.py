@@ -89,6 +89,7 @@ JOBS = [
     (feed.streaming_windowed_wordcount, feed.STREAMING_WINDOWED_WORDCOUNT_SQL),
     (feed.streaming_most_used_word_per_window, feed.STREAMING_MOST_USED_WORD_PER_WINDOW_SQL),
     (feed.streaming_source_activity, feed.STREAMING_SOURCE_ACTIVITY_SQL),
+    (feed.streaming_word_bursts, feed.STREAMING_WORD_BURSTS_SQL),
 ]
 
 

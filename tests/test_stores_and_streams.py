@@ -4,7 +4,9 @@ checkpoints, and delivery of count requests to output folders."""
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -222,3 +224,42 @@ def test_closed_windows_are_final(spark, data_dir, scratch):
     assert _set(emitted_closed.select("window_start", "word", "cnt")) == _set(closed_final)
     # Nothing emitted is ever a partial count.
     assert emitted.join(final, ["window_start", "word", "cnt"], "left_anti").count() == 0
+
+
+def test_bursts_are_reported_once_when_their_hour_is_closed(spark, scratch):
+    # A feed made up for this test: (msg_id, produced, arrived, line), times in minutes.
+    arrivals = [
+        [(1, 10, 10, "storm " * 24), (2, 20, 21, "calm " * 9)],
+        [(3, 59, 85, "Storm calm"), (3, 59, 85, "Storm calm"), (4, 70, 71, "storm " * 4)],
+        [(5, None, 95, "storm"), (6, 61, 92, "storm " * 90), (7, 100, 101, "storm " * 6 + "calm " * 12)],
+        [(8, 1500, 1501, "calm " * 10), (9, 1510, 1510, None)],
+    ]
+    start = datetime(2026, 3, 1)
+
+    def at(minutes):
+        return None if minutes is None else start + timedelta(minutes=minutes)
+
+    inbox, out = f"{scratch}/inbox", f"{scratch}/out"
+    os.makedirs(inbox)
+    after_each = []
+    for i, rows in enumerate(arrivals):
+        table = pa.table({
+            "msg_id": [r[0] for r in rows], "source": ["a"] * len(rows),
+            "produced_at": pa.array([at(r[1]) for r in rows], pa.timestamp("us")),
+            "ingested_at": pa.array([at(r[2]) for r in rows], pa.timestamp("us")),
+            "line": pa.array([r[3] for r in rows], pa.string())})
+        pq.write_table(table, f"{inbox}/part-{i}.parquet")
+        feed.report_feed_bursts(spark, inbox, out, f"{scratch}/ck")
+        after_each.append(_bursts(feed.reported_bursts(spark, out), start))
+    first = {(0, "storm", 25, 0), (0, "calm", 10, 0)}
+    second = {(1, "storm", 10, 25), (1, "calm", 12, 10)}
+    assert after_each == [[], [], sorted(first), sorted(first | second)]
+    # Hour 25 still counts hour 1, but not hour 0.
+    assert _bursts(feed.reported_bursts(spark, out, ended=True), start) == sorted(
+        first | second | {(25, "calm", 10, 12)})
+
+
+def _bursts(rows, start):
+    seconds = int(start.replace(tzinfo=timezone.utc).timestamp())
+    return sorted(tuple(r) for r in rows.select(
+        ((F.unix_seconds("hour_start") - seconds) / 3600).cast("int"), "word", "cnt", "before_cnt").collect())
