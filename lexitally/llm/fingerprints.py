@@ -2,8 +2,9 @@
 document is edited.
 
 A rolling hash over seven bytes cuts a text into pieces wherever it ends on a
-chosen value, so an edit moves only the cuts next to it.  Each piece gives one
-character of the signature.  Signatures are compared by edit distance, at block
+chosen value, so an edit moves only the cuts next to it.  Pieces are between half
+and twice the block size long, so text that repeats itself is cut as evenly as any
+other.  Each piece gives one character of the signature.  Signatures are compared by edit distance, at block
 sizes that both fingerprints share.
 """
 
@@ -22,14 +23,17 @@ from lexitally.sources.tables import read_table
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 WINDOW = 7
 LENGTH = 64
-SMALLEST = 3
+SMALLEST = 4
+# Documents are compared with the next one in at most about so many blocks.
+MOST_BLOCKS = 100_000
 FACTORS = numbers(WINDOW, 21)
 VALUES = BYTES + numbers(256, 22)
 
 
 def fingerprint(text: str) -> str:
     """``block:signature:signature at twice the block``.  The block size doubles
-    from 3 until the signature fits 64 characters."""
+    from 4 until 64 blocks hold the text.  A signature covers the whole text and has
+    at most 128 characters."""
     data = np.frombuffer(text.encode(), np.uint8)
     if not len(data):
         return f"{SMALLEST}::"
@@ -41,15 +45,16 @@ def fingerprint(text: str) -> str:
     block = SMALLEST
     while block * LENGTH < len(data):
         block *= 2
-    while block > SMALLEST and np.count_nonzero(rolling % np.uint64(block) == 0) < LENGTH // 2:
-        block //= 2
     # A piece's hash: its bytes' rolling hashes added up, so order counts.
     total = np.concatenate([[np.uint64(0)], np.cumsum(rolling * FACTORS[0])])
 
     def signature(size: int) -> str:
-        cuts = np.flatnonzero(rolling % np.uint64(size) == 0) + 1
-        cuts = np.concatenate([[0], cuts[:LENGTH - 1], [len(data)]])
-        pieces = mix(np.diff(total[cuts])[np.diff(cuts) > 0])
+        chosen = np.append(np.flatnonzero(rolling % np.uint64(size // 2) == 0) + 1, len(data))
+        cuts = [0]
+        while cuts[-1] < len(data):
+            after = chosen.searchsorted(min(cuts[-1] + size // 2, len(data)))
+            cuts.append(min(int(chosen[after]), cuts[-1] + 2 * size))
+        pieces = mix(np.diff(total[cuts]))
         return ALPHABET[(pieces % np.uint64(64)).astype(np.int64)].tobytes().decode()
 
     return f"{block}:{signature(block)}:{signature(2 * block)}"
@@ -90,16 +95,24 @@ def with_next_text(documents: DataFrame, rows: int = 5_000) -> DataFrame:
     of ``doc_id``; after the last comes the first.  Null texts count as
     empty; rows without ``doc_id`` are left out.
 
-    The order is cut into blocks of about ``rows`` documents, and the first of each
-    block is also sent to the block before.  So each text moves once, and no task
-    holds more than one block.
+    The order is cut into blocks of at most ``rows`` documents (more if there would be
+    over ``MOST_BLOCKS`` blocks), and the first of each block is also sent to the block
+    before.  So each text moves once, and tasks read their blocks in order.  Rows with
+    the same ``doc_id`` follow one another.
     """
     ids = documents.select("doc_id").where("doc_id IS NOT NULL")
-    count = ids.count()
-    shares = [i * rows / count for i in range(1, count // rows + 1)] if count else []
-    inner = ids.agg(F.percentile_approx("doc_id", shares, 100 * len(shares))).first()[0] if shares else []
-    lowest = ids.agg(F.min("doc_id")).first()[0]
-    cuts = np.unique(np.array([lowest, *(inner or [])], np.int64)) if count else np.empty(0, np.int64)
+    rows = max(rows, ids.count() // MOST_BLOCKS)
+
+    def first_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in batches:
+            yield batch.slice(min(-seen % rows, batch.num_rows)).take(
+                pa.array(range(0, max(batch.num_rows - -seen % rows, 0), rows), pa.int64()))
+            seen += batch.num_rows
+
+    # Only the first id of each block reaches the driver.
+    first = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(first_ids, "doc_id bigint")
+    cuts = np.unique(first.toArrow()["doc_id"].to_numpy())
     shared = documents.sparkSession.sparkContext.broadcast(cuts)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_format
 from tokenizers import Tokenizer
 
-from lexitally.llm.fingerprints import common_length, fingerprint, likeness, neighbour_fingerprints
+from lexitally.llm.fingerprints import common_length, fingerprint, likeness, neighbour_fingerprints, with_next_text
 from lexitally.llm.pieces import encode_pieces, load_model, model_bytes
 from lexitally.llm.quality import document_quality, quality_scores
 from lexitally.llm.token_files import token_positions, write_token_files
@@ -118,6 +118,27 @@ def test_fingerprints_stay_similar_when_a_text_is_edited(spark):
     assert neighbour_fingerprints(odd_documents(spark).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("words", [1, 5, 20, 200])
+def test_fingerprints_of_repeated_passages_cover_the_whole_text(words):
+    pick = random.Random(words)
+    passage, other = (" ".join(f"word{pick.randrange(500)}" for _ in range(n)) + " " for n in (words, 3000))
+    text = (passage * 3000)[:16_000]
+    edited = text[:8_000] + other[:8_000]
+    assert 0.4 < likeness(fingerprint(text), fingerprint(edited)) < 0.75
+    assert likeness(fingerprint(text), fingerprint(other[:16_000])) < 0.4
+
+
+def test_blocks_of_neighbours_join_up(spark):
+    rows = [(i * 3, f"text {i}", None, 1) for i in range(40)]
+    documents = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    found = with_next_text(documents, 7).collect()
+    own = sorted((r.doc_id, r.block) for r in found if not r.borrowed)
+    assert [i for i, _ in own] == [r[0] for r in rows]
+    lent = {r.block: r.doc_id for r in found if r.borrowed}
+    for (_, block), (following, other) in zip(own, own[1:] + own[:1]):
+        assert block == other or lent[block] == following
+
+
 def test_pieces_of_an_empty_batch():
     ids, sizes = load_model(model_bytes()).encode(pa.array([None, ""], pa.string()))
     assert len(ids) == 0 and sizes.tolist() == [0, 0]
