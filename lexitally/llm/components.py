@@ -14,7 +14,7 @@ def connected(links: DataFrame, space: Workspace, name: str) -> DataFrame:
 
     Alternates two steps until nothing changes: every node links its larger
     neighbours, then its smaller ones, to the smallest of them.  Both are joins with
-    one row per node, so a node with any number of links is no obstacle.
+    one row per node.  All links of a node, two ids each, pass through one task.
     """
     edges = space.keep(links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
                        .distinct(), f"{name}_0")

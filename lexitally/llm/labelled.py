@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from lexitally.llm.words import steps
+from lexitally.llm.workspace import free_name
 
 
 def held_out(parts: int, part: int) -> Column:
@@ -29,15 +30,16 @@ def text_sample(documents: DataFrame, ids: DataFrame, most: int) -> pa.Table:
 
 
 def add_scores(documents: DataFrame, scores: Callable[[pa.Array], np.ndarray],
-               keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` of ``documents`` (default: all) and ``score``, which
-    ``scores`` gives for a batch of texts.  A column named ``score`` is replaced."""
-    keep = [c for c in keep or documents.columns if c != "score"]
+               keep: list[str] | None = None, name: str = "score") -> DataFrame:
+    """The columns ``keep`` of ``documents`` (default: all) and column ``name``, which
+    ``scores`` gives for a batch of texts.  It replaces a column of that name."""
+    keep = [c for c in keep or documents.columns if c.lower() != name.lower()]
+    source = free_name(documents, "_text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches, "_text"):
+        for batch in steps(batches, source):
             yield pa.RecordBatch.from_arrays(
-                [batch[c] for c in keep] + [pa.array(scores(batch["_text"]), pa.float64())], [*keep, "score"])
+                [batch[c] for c in keep] + [pa.array(scores(batch[source]), pa.float64())], [*keep, name])
 
-    schema = documents.select(*keep).schema.add("score", DoubleType())
-    return documents.select(*keep, F.col("text").alias("_text")).mapInArrow(score, schema)
+    schema = documents.select(*keep).schema.add(name, DoubleType())
+    return documents.select(*keep, F.col("text").alias(source)).mapInArrow(score, schema)

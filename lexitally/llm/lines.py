@@ -17,11 +17,11 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.llm.words import mix, numbers, steps
-from lexitally.llm.workspace import Workspace
+from lexitally.llm.workspace import Workspace, free_name
 from lexitally.sources.tables import read_table
 
 MIN_WORDS = 10
@@ -135,12 +135,13 @@ def repeated_lines(documents: DataFrame, space: Workspace, min_words: int = MIN_
         documents.where("doc_id IS NOT NULL").select("doc_id", "text")
         .mapInArrow(lambda batches: document_lines(batches, min_words), LINES), "found")
     runs = found.select("doc_id", F.explode("runs").alias("run"))
-    first = (runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("latest"))
-             .where("earlier < latest").select("run", "earlier"))
+    # Stored, so that Spark can split the join at a run that very many documents hold.
+    first = space.keep(runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("latest"))
+                       .where("earlier < latest").select("run", "earlier"), "first")
     partners = space.keep(runs.join(first, "run").where("doc_id > earlier")
                           .select("doc_id", "earlier").distinct(), "partners")
     lines = space.keep(found.drop("runs").dropDuplicates(["doc_id", "line"]), "lines")
-    space.drop("found")
+    space.drop("found", "first")
     # Only lines that a pair has in common travel on, never whole partners.
     other = lines.select(F.col("doc_id").alias("earlier"), "line", F.col("rank").alias("earlier_rank"))
     matches = (lines.join(partners, "doc_id").join(other, ["earlier", "line"])
@@ -157,15 +158,28 @@ def repeated_lines(documents: DataFrame, space: Workspace, min_words: int = MIN_
             .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
 
 
-def remove_repeated_lines(documents: DataFrame, space: Workspace, min_words: int = MIN_WORDS) -> DataFrame:
-    """``documents`` without the lines that ``repeated_lines`` finds, and with column
-    ``n_removed``, the number of lines deleted.  A null text stays null."""
-    gone = repeated_lines(documents, space, min_words).withColumnRenamed("gone", "_gone")
-    kept = F.expr("array_join(filter(split(text, '\n'), (line, place) -> NOT array_contains(_gone, place)), '\n')")
+def without_places(text: Column, gone: Column) -> Column:
+    """``text`` without the lines at the places ``gone``."""
+    def rest(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(places, lambda place: F.get(lines, place)), "\n")
+
+    # The outer array has one element, so the text is split once and not for each line.
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]
+
+
+def remove_repeated_lines(documents: DataFrame, space: Workspace, min_words: int = MIN_WORDS,
+                          removed: str = "n_removed") -> DataFrame:
+    """``documents`` without the lines that ``repeated_lines`` finds, and with the
+    number of lines deleted as column ``removed``, which replaces one of that name.
+    A null text stays null."""
+    name = free_name(documents, "_gone")
+    gone = repeated_lines(documents, space, min_words).withColumnRenamed("gone", name)
     return (documents.join(gone, "doc_id", "left")
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
-            .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)))
-            .select(*documents.columns, "n_removed"))
+            .withColumn("text", F.when(F.col(name).isNull(), F.col("text"))
+                        .otherwise(without_places(F.col("text"), F.col(name))))
+            .withColumn(removed, F.coalesce(F.size(name), F.lit(0)))
+            .select(*(c for c in documents.columns if c.lower() != removed.lower()), removed))
 
 
 def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +192,8 @@ def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """The documents without repeated lines, ``n_chars`` brought up to date.  A
     document of which nothing is left goes."""
-    left = remove_repeated_lines(documents, Workspace(spark, "line_blocks"))
+    removed = free_name(documents, "n_removed")
+    left = remove_repeated_lines(documents, Workspace(spark, "line_blocks"), removed=removed)
     if "n_chars" in documents.columns:
-        left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return left.where("n_removed = 0 OR trim(BOTH ' \n\t\r' FROM text) != ''").select(*documents.columns)
+        left = left.withColumn("n_chars", F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars")))
+    return left.where(f"{removed} = 0 OR trim(BOTH ' \n\t\r' FROM text) != ''").select(*documents.columns)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lexitally.llm.labelled import add_scores, held_out, text_sample
 from lexitally.llm.words import mix, split_words, steps, text_bytes
+from lexitally.llm.workspace import free_name
 from lexitally.sources.tables import read_table
 
 # At most so many labelled texts are compared with every document.
@@ -89,8 +90,8 @@ def vote(vectors: np.ndarray, known: np.ndarray, labels: np.ndarray,
 
 
 def quality_scores(documents: DataFrame, labelled: DataFrame, keep: list[str] | None = None,
-                   most: int = MOST_LABELLED) -> DataFrame:
-    """``documents`` (or its columns ``keep``) with ``score``: how likely each
+                   most: int = MOST_LABELLED, name: str = "score") -> DataFrame:
+    """``documents`` (or its columns ``keep``) with column ``name``: how likely each
     text is good, from 0 to 1.
 
     ``labelled`` holds ``doc_id, quality`` (0 or 1; nulls are ignored); at most
@@ -100,7 +101,7 @@ def quality_scores(documents: DataFrame, labelled: DataFrame, keep: list[str] |
     ids = labelled.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     sample = text_sample(documents, ids, most)
     if not sample.num_rows:
-        return add_scores(documents, lambda texts: np.full(len(texts), 0.5), keep)
+        return add_scores(documents, lambda texts: np.full(len(texts), 0.5), keep, name)
     counts = np.concatenate([term_counts(b["text"]) for b in steps(sample.to_batches())])
     space = latent_space(counts)
     shared = documents.sparkSession.sparkContext.broadcast(
@@ -110,7 +111,7 @@ def quality_scores(documents: DataFrame, labelled: DataFrame, keep: list[str] |
         space, known, labels = shared.value
         return vote(space.place(term_counts(texts)), known, labels)
 
-    return add_scores(documents, scores, keep)
+    return add_scores(documents, scores, keep, name)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,5 +125,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that score at least 0.5, with their columns unchanged."""
-    return (quality_scores(documents, read_table(spark, tables_dir, "labels"))
-            .where("score >= 0.5").select(*documents.columns))
+    name = free_name(documents, "score")
+    return (quality_scores(documents, read_table(spark, tables_dir, "labels"), name=name)
+            .where(F.col(name) >= 0.5).select(*documents.columns))

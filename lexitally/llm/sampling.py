@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.llm.workspace import Workspace, running_total
+from lexitally.llm.workspace import Workspace, free_name, running_total
 from lexitally.sources.tables import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -83,8 +83,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def take_mix(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """The documents of the mix, with their columns unchanged.  A document that the
     mix takes several times has several rows; rows without ``doc_id`` are left out."""
+    name = free_name(documents, "_passes")
     passes = (mix_sources(documents, Workspace(spark, "source_mix")).where("passes > 0")
-              .groupBy("doc_id").agg(F.max("passes").alias("_passes")))
+              .groupBy("doc_id").agg(F.max("passes").alias(name)))
     return (documents.join(passes, "doc_id")
-            .withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_passes"))))
+            .withColumn(name, F.explode(F.sequence(F.lit(1), F.col(name))))
             .select(*documents.columns))

@@ -49,6 +49,14 @@ class Workspace:
         return f"{self.folder}/{name}"
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``rows`` has no such column."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def running_total(space: Workspace, rows: DataFrame, order: list[str], value: str,
                   within: list[str] | None = None, name: str = "ordered") -> DataFrame:
     """Add column ``before``: the sum of ``value`` over all rows that come

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from lexitally.llm.sampling import mix_sources, source_targets
+from lexitally.llm.lines import drop_repeated_lines
+from lexitally.llm.quality import keep_good
+from lexitally.llm.sampling import mix_sources, source_targets, take_mix
 from lexitally.llm.vectors import nearest_vectors
 from lexitally.llm.workspace import Workspace
 
@@ -49,3 +51,18 @@ def test_mix(spark):
         assert abs(sum(r.size * r.passes for r in mine) - mine[0].target) <= 50
         assert max(r.passes for r in mine) <= 2
     assert mix_sources(table.limit(0), Workspace(spark, "test")).count() == 0
+
+
+def test_pipeline_stages_leave_extra_columns_alone(spark, scratch):
+    extra = ["_gone", "n_removed", "_passes", "_pass", "_text", "score", "_range", "before"]
+    text = "Some plain words that a person could well have written here today."
+    rows = [(i, f"{text} {i}", "a", *(10 * i + j for j in range(len(extra)))) for i in range(4)]
+    documents = spark.createDataFrame(
+        rows, "doc_id bigint, text string, source string, " + ", ".join(f"{c} bigint" for c in extra))
+    spark.createDataFrame([(0, 1, 0), (1, 1, 0)], "doc_id bigint, quality int, toxic int").write.parquet(
+        f"{scratch}/labels.parquet")
+    for stage in (lambda d: keep_good(spark, d, scratch), lambda d: drop_repeated_lines(spark, d),
+                  lambda d: take_mix(spark, d)):
+        left = stage(documents)
+        assert left.columns == documents.columns
+        assert {tuple(r) for r in left.collect()} == set(rows)
