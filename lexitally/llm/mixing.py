@@ -5,10 +5,12 @@ that follow the previous one elsewhere, from this document's earlier words, from
 corpus's words, or is it new and spelled out letter by letter?  Several predictors, each
 looking at another hashed context, give each bit a probability.  These are combined
 in the logistic domain with weights chosen by a gate, and the result is refined by how
-often it held before.  Weights and contexts are learned online, one small step of text
-after the other.
+often it held before.
 
 How often words and pairs of neighbouring words occur is counted over the whole corpus.
+Weights and contexts are learned from the whole corpus too: every task learns online from
+its share of the texts, one small step after the other.  What the contexts saw is then
+added up, and each weight is averaged over the tasks by how often they used it.
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ from lexitally.llm.words import BYTES, mix, numbers, split_words, steps, text_by
 from lexitally.llm.workspace import Workspace
 from lexitally.sources.tables import read_table
 
-FIT_BLOCKS = 6  # the weights are learned on at most so many blocks of about 2 MB
 RANGE = 500_000  # words and pairs are counted for about so many tokens at once
 STEP = 4_000  # words after which they are adjusted
 CELLS = 1 << 14  # cells of each hashed context of a decision
@@ -36,6 +37,7 @@ SPELLED = 5_000  # words spelled at once
 
 AT_ONCE = 4  # blocks that a task receives together
 SMALL = {"compression": "zstd"}
+PART = 1 << 14  # numbers of a model that are added up together
 
 FOLD = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 END = np.uint64(0x9E3779B97F4A7C15)  # the token at the end of each text
@@ -51,34 +53,36 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
-def squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
 class Mixer:
-    """Combines predictions of one kind of bit.  ``weights``: one set for each gate;
-    ``held``: how often bits were 0 and 1 where the mix gave about the same result."""
+    """Combines predictions of one kind of bit.  ``weights``: a column for each gate;
+    ``held``: how often bits were 0 and 1 where the mix gave about the same result, in
+    25 cells for each gate."""
 
     def __init__(self, inputs: int, gates: int):
-        self.weights = np.full((gates, inputs), 1.5 / inputs)
-        self.held = np.zeros((gates, 25, 2))
+        self.weights = np.full((inputs, gates), 1.5 / inputs)
+        self.held = np.zeros((2, gates * 25))
 
     def predict(self, inputs: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The refined probability of a 1, the unrefined one and the cell it falls into."""
-        total = np.clip(np.einsum("ij,ij->i", self.weights[gate], inputs), -12, 12)
-        cell, plain = np.rint(total).astype(np.int64) + 12, squash(total)
-        zeros, ones = self.held[gate, cell].T
+        total = np.clip(np.einsum("ij,ij->j", self.weights[:, gate], inputs), -12, 12)
+        cell, plain = np.rint(total).astype(np.int64) + (gate * 25 + 12), 1 / (1 + np.exp(-total))
+        zeros, ones = self.held[:, cell]
         return (ones + 30 * plain) / (zeros + ones + 30), plain, cell
 
     def learn(self, inputs: np.ndarray, gate: np.ndarray, plain: np.ndarray, cell: np.ndarray,
               bit: np.ndarray, share: np.ndarray, rate: float = 0.02) -> None:
         """Adjust to bits, each counting by its ``share``.  A bit can lie between 0 and 1."""
-        slope = inputs * (share * (bit - plain))[:, None]
-        size = np.bincount(gate, minlength=len(self.weights))
-        for i, column in enumerate(slope.T):
-            self.weights[:, i] += rate * np.bincount(gate, column, len(self.weights)) / np.sqrt(size + 1)
-        for value, part in ((0, 1 - bit), (1, bit)):
-            np.add.at(self.held[:, :, value], (gate, cell), share * part)
+        gates = self.weights.shape[1]
+        pace = rate / np.sqrt(np.bincount(gate, minlength=gates) + 1)
+        for weights, slope in zip(self.weights, inputs * (share * (bit - plain))):
+            weights += pace * np.bincount(gate, slope, gates)
+        for held, part in zip(self.held, (1 - bit, bit)):
+            held += np.bincount(cell, share * part, len(held))
+
+    @property
+    def used(self) -> np.ndarray:
+        """How many bits each column of weights has learned from."""
+        return self.held.sum(0).reshape(-1, 25).sum(1)
 
 
 @dataclass
@@ -117,9 +121,10 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 def times_before(text: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each token's text held its word up to there, and in total."""
-    order = np.lexsort((word, text))
+    both = mix(word + text.astype(np.uint64) * END)
+    order = np.argsort(both, kind="stable")
     fresh = np.ones(len(order), bool)
-    fresh[1:] = (np.diff(text[order]) != 0) | (word[order][1:] != word[order][:-1])
+    fresh[1:] = np.diff(both[order]) != 0
     begin = np.flatnonzero(fresh)
     size = np.diff(np.append(begin, len(order)))
     earlier, total = np.empty((2, len(order)), np.int64)
@@ -153,25 +158,24 @@ def letters(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nd
 class Speller:
     """``seen``: how often bits were 0 and 1 in each cell."""
 
-    seen: np.ndarray
+    seen: np.ndarray = field(default_factory=lambda: np.zeros((ORDERS * SPELLING_CELLS, 2)))
     mixer: Mixer = field(default_factory=lambda: Mixer(ORDERS, 8))
 
-    def inputs(self, cells: np.ndarray, bit: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Each context's prediction, and the gate: how well the longest one is known.
-        With ``bit``, these very bits don't count as seen."""
-        seen = self.seen[cells].astype(np.float64)
-        if bit is not None:
-            seen = np.maximum(seen - np.stack([1 - bit, bit], axis=1), 0)
+    def inputs(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each context's prediction, and the gate: how well the longest one is known."""
+        seen = self.seen[cells]
         known = np.minimum(np.log2(1 + seen[-1].sum(1)), 7).astype(np.int64)
-        return np.log((seen[:, :, 1] + 0.3) / (seen[:, :, 0] + 0.3)).T, known
+        return np.log((seen[:, :, 1] + 0.3) / (seen[:, :, 0] + 0.3)), known
 
     def learn(self, tokens: Tokens, which: np.ndarray) -> None:
+        """Predict how these tokens are spelled, and only then count their bits as seen."""
         for a in range(0, len(which), STEP // 4):
             some = which[a:a + STEP // 4]
             cells, bit, _ = letters(tokens.data, tokens.start[some], tokens.end[some])
-            inputs, gate = self.inputs(cells, bit)
+            inputs, gate = self.inputs(cells)
             _, plain, cell = self.mixer.predict(inputs, gate)
             self.mixer.learn(inputs, gate, plain, cell, bit, np.ones(len(bit)))
+            np.add.at(self.seen.reshape(-1), (cells * 2 + bit).ravel(), 1.0)
 
     def log2(self, tokens: Tokens, which: np.ndarray) -> np.ndarray:
         """The logarithm of the probability of each of these tokens' spellings."""
@@ -191,11 +195,11 @@ class Model:
     """``mixers``: one for each decision; ``seen``: how often each was answered no and
     yes in the cells of each context; ``inputs``: what follows from that."""
 
-    speller: Speller
     total: int
+    speller: Speller = field(default_factory=Speller)
     mixers: list[Mixer] = field(default_factory=lambda: [Mixer(4, 16) for _ in range(3)])
-    seen: np.ndarray = field(default_factory=lambda: np.full((3, 4, 2, CELLS), 0.3))
-    inputs: np.ndarray = field(default_factory=lambda: np.zeros((3, 4, CELLS)))
+    seen: np.ndarray = field(default_factory=lambda: np.zeros((3, 2, 4 * CELLS)))
+    inputs: np.ndarray = field(default_factory=lambda: np.zeros((3, 4 * CELLS)))
 
     def sources(self, tokens: Tokens, words: np.ndarray, pairs: np.ndarray, alone: bool
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -231,7 +235,7 @@ class Model:
                     (rate * 16 + common) * 9 + so_far(earlier > 0),
                     ((age * 10 + lag(surprise, 1)) * 10 + lag(np.minimum(earlier, 8), 1)) * 10 + lag(np.minimum(earlier, 8), 2)]
         cells = (mix(np.stack(contexts).astype(np.uint64) * np.uint64(4) + np.arange(4, dtype=np.uint64)[:, None])
-                 % np.uint64(CELLS)).astype(np.int64)
+                 % np.uint64(CELLS)).astype(np.int64) + CELLS * np.arange(4)[:, None]
         return found, cells, common
 
     def decide(self, found: np.ndarray, cells: np.ndarray, gate: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
@@ -239,31 +243,55 @@ class Model:
         each of the four sources is chosen."""
         steps = []
         for mixer, known in zip(self.mixers, self.inputs):
-            inputs = np.stack([x[c] for x, c in zip(known, cells)], axis=1)
+            inputs = known[cells]
             steps.append((inputs, *mixer.predict(inputs, gate)))
         yes = np.stack([s[1] for s in steps])
         left = np.cumprod(np.vstack([np.ones(len(gate)), 1 - yes]), axis=0)
         return steps, yes, np.vstack([left[:3] * yes, left[3:]])
 
     def learn(self, tokens: Tokens, words: np.ndarray, pairs: np.ndarray) -> None:
+        """Learn which source each token comes from, and how the words are spelled that
+        the corpus holds once: they are most like new ones."""
+        self.speller.learn(tokens, np.flatnonzero((words == 1) & (tokens.word != END)))
         found, cells, gates = self.sources(tokens, words, pairs, alone=True)
-        fresh = np.flatnonzero(found[2] <= 0)
-        self.speller.learn(tokens, fresh)
-        spelled = np.zeros(len(gates))
-        spelled[fresh] = np.exp2(np.maximum(self.speller.log2(tokens, fresh), -1000))
-        found = np.vstack([found, spelled])
+        # About five bits a letter will do here: other sources are far likelier or impossible.
+        spelled = np.exp2(np.maximum(-5.0 * (tokens.end - tokens.start + 1), -1000))
+        found = np.vstack([found, np.where(found[2] <= 0, spelled, 0)])
         for a in range(0, len(gates), STEP):
             now = slice(a, a + STEP)
             steps, yes, chosen = self.decide(found[:, now], cells[:, now], gates[now])
             likely = chosen * found[:, now]
             likely /= np.maximum(likely.sum(0), 1e-300)
             reached = np.cumsum(likely[::-1], axis=0)[::-1]
+            at = cells[:, now].ravel()
             for k, (inputs, _, plain, cell) in enumerate(steps):
                 bit = likely[k] / np.maximum(reached[k], 1e-300)
                 self.mixers[k].learn(inputs, gates[now], plain, cell, bit, reached[k])
-                for seen, known, at in zip(self.seen[k], self.inputs[k], cells[:, now]):
-                    seen += [np.bincount(at, x, CELLS) for x in (reached[k] - likely[k], likely[k])]
-                    known[at] = np.log(seen[1, at] / seen[0, at])
+                for seen, part in zip(self.seen[k], (reached[k] - likely[k], likely[k])):
+                    np.add.at(seen, at, np.tile(part, 4))
+                self.inputs[k, at] = self.odds(self.seen[k][:, at])
+
+    @staticmethod
+    def odds(seen: np.ndarray) -> np.ndarray:
+        return np.log((seen[1] + 0.3) / (seen[0] + 0.3))
+
+    def numbers(self) -> np.ndarray:
+        """All that was learned, as numbers to add to those of models that learned from other texts."""
+        mixers = [self.speller.mixer, *self.mixers]
+        return np.concatenate([x.ravel() for x in (
+            self.speller.seen, self.seen, *(m.held for m in mixers), *(m.weights * m.used for m in mixers))])
+
+    def restore(self, numbers: np.ndarray) -> None:
+        """Take over the sum of what several models learned."""
+        mixers = [self.speller.mixer, *self.mixers]
+        sums = [np.empty_like(m.weights) for m in mixers]
+        at = 0
+        for values in (self.speller.seen, self.seen, *(m.held for m in mixers), *sums):
+            values[...] = numbers[at:at + values.size].reshape(values.shape)
+            at += values.size
+        for mixer, weights in zip(mixers, sums):
+            mixer.weights = np.where(mixer.used > 0, weights / np.maximum(mixer.used, 1e-300), mixer.weights)
+        self.inputs = self.odds(self.seen.swapaxes(0, 1))
 
     def log2(self, tokens: Tokens, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """The logarithm of each token's probability, given those before it."""
@@ -351,17 +379,22 @@ def counts_of(block: dict, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return counts[:len(tokens.word)], counts[len(tokens.word):]
 
 
-def spelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bits that spell the words which the corpus holds once: they are most like new ones."""
-    seen = np.zeros((2, ORDERS * SPELLING_CELLS), np.int64)
+def learn(batches: Iterator[pa.RecordBatch], total: int) -> Iterator[pa.RecordBatch]:
+    """What a model learns from all these blocks, in parts."""
+    model = Model(total)
     for block, tokens, learned in opened(batches):
-        once = np.flatnonzero(learned & (counts_of(block, tokens)[0] == 1) & (tokens.word != END))
-        for a in range(0, len(once), SPELLED):
-            some = once[a:a + SPELLED]
-            cells, bit, _ = letters(tokens.data, tokens.start[some], tokens.end[some])
-            np.add.at(seen.ravel(), cells + bit * seen.shape[1], 1)
-    used = np.flatnonzero(seen.any(0))
-    yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(s[used]) for s in seen)], ["cell", "zeros", "ones"])
+        words, pairs = counts_of(block, tokens)
+        kept = Tokens(tokens.data, *(getattr(tokens, c)[learned] for c in ("start", "end", "word", "text", "since")))
+        model.learn(kept, words[learned], pairs[learned])
+    numbers = model.numbers()
+    parts = [numbers[a:a + PART].tobytes() for a in range(0, len(numbers), PART)]
+    yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], ["part", "numbers"])
+
+
+def add_numbers(parts: pa.Table) -> pa.Table:
+    """The sum of what all tasks learned, for one part of the model."""
+    total = sum(np.frombuffer(x.as_py()) for x in parts["numbers"])
+    return pa.table({"part": parts["part"][:1], "numbers": pa.array([total.tobytes()], pa.binary())})
 
 
 def text_scores(documents: DataFrame, space: Workspace) -> DataFrame:
@@ -391,16 +424,12 @@ def text_scores(documents: DataFrame, space: Workspace) -> DataFrame:
                          .applyInArrow(attach, COUNTED), "counted", AT_ONCE, **SMALL)
     space.drop("found", "blocks")
 
-    cells = space.keep(counted.mapInArrow(spelling, "cell bigint, zeros bigint, ones bigint")
-                       .groupBy("cell").agg(F.sum("zeros"), F.sum("ones")), "cells", AT_ONCE).toArrow()
-    seen = np.zeros((ORDERS * SPELLING_CELLS, 2), np.float32)
-    seen[cells.column(0).to_numpy()] = np.stack([cells.column(i).to_numpy() for i in (1, 2)], axis=1)
-    model = Model(Speller(seen), total)
-    for row in counted.orderBy(F.xxhash64("block"), "block").limit(FIT_BLOCKS).toArrow().to_batches(max_chunksize=1):
-        for block, tokens, learned in opened([row]):
-            words, pairs = counts_of(block, tokens)
-            kept = Tokens(tokens.data, *(getattr(tokens, c)[learned] for c in ("start", "end", "word", "text", "since")))
-            model.learn(kept, words[learned], pairs[learned])
+    learned = space.keep(counted.mapInArrow(lambda b: learn(b, total), "part bigint, numbers binary")
+                         .groupBy("part").applyInArrow(add_numbers, "part bigint, numbers binary"), "learned", AT_ONCE)
+    model = Model(total)
+    parts = learned.orderBy("part").toArrow()["numbers"].to_pylist()
+    if parts:
+        model.restore(np.frombuffer(b"".join(parts)))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -417,7 +446,7 @@ def text_scores(documents: DataFrame, space: Workspace) -> DataFrame:
                 [c.split()[0] for c in SCORED.split(", ")])
 
     scores = space.keep(counted.mapInArrow(score, SCORED), "scores", AT_ONCE)
-    space.drop("counted", "cells")
+    space.drop("counted", "learned")
     return scores
 
 

@@ -11,7 +11,7 @@ from itertools import product
 
 import pytest
 
-from lexitally.llm.mixing import document_scores, text_scores
+from lexitally.llm.mixing import Model, document_scores, text_scores
 from lexitally.llm.workspace import Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -78,3 +78,12 @@ def test_odd_texts(spark):
     check_counts(alone, [(1, "only new words", True), (2, None, True)])
     assert all(math.isfinite(r.score) and r.score < 0 for r in alone)
     assert scores(spark, []) == []
+
+
+def test_weights_are_learned_from_every_text(spark, monkeypatch):
+    models, restore = [], Model.restore
+    monkeypatch.setattr(Model, "restore", lambda self, numbers: (models.append(self), restore(self, numbers)))
+    table = spark.createDataFrame([(i, f"a b c a word{i}", i % 4 == 0) for i in range(40)], "doc_id bigint, text string, held boolean")
+    text_scores(table.repartition(20), Workspace(spark, "test"))
+    assert models[0].mixers[0].used.sum() == pytest.approx(30 * 6)  # five words and an end each
+    assert models[0].speller.mixer.used.sum() == sum(8 * len(f"word{i} ") for i in range(40) if i % 4)
