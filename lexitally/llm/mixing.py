@@ -37,6 +37,7 @@ SPELLED = 5_000  # words spelled at once
 
 AT_ONCE = 4  # blocks that a task receives together
 SMALL = {"compression": "zstd"}
+BLOCKS = SMALL | {"parquet.block.row.count.limit": str(AT_ONCE)}  # Spark holds a whole row group in memory
 PART = 1 << 14  # numbers of a model that are added up together
 
 FOLD = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -411,7 +412,7 @@ def text_scores(documents: DataFrame, space: Workspace) -> DataFrame:
     nothing to learn from, all words are spelled out.
     """
     packed = documents.select("doc_id", "text", "held").mapInArrow(pack, BLOCK)
-    blocks = space.keep(packed.withColumn("block", F.monotonically_increasing_id()), "blocks", **SMALL)
+    blocks = space.keep(packed.withColumn("block", F.monotonically_increasing_id()), "blocks", **BLOCKS)
     total, tokens = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("trained", "tokens"))).first()
     ranges = 1 + tokens // RANGE
     found = space.keep(blocks.select("block", "held", "texts")
@@ -421,7 +422,7 @@ def text_scores(documents: DataFrame, space: Workspace) -> DataFrame:
     different = found.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
     counted = space.keep(blocks.select("block", "ids", "held", "texts").groupBy("block")
                          .cogroup(found.select("block", "part", "counts").groupBy("block"))
-                         .applyInArrow(attach, COUNTED), "counted", AT_ONCE, **SMALL)
+                         .applyInArrow(attach, COUNTED), "counted", AT_ONCE, **BLOCKS)
     space.drop("found", "blocks")
 
     learned = space.keep(counted.mapInArrow(lambda b: learn(b, total), "part bigint, numbers binary")

@@ -9,9 +9,10 @@ import zlib
 from collections import Counter
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 
-from lexitally.llm.mixing import Model, document_scores, text_scores
+from lexitally.llm.mixing import AT_ONCE, BLOCKS, Model, document_scores, text_scores
 from lexitally.llm.workspace import Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -87,3 +88,11 @@ def test_weights_are_learned_from_every_text(spark, monkeypatch):
     text_scores(table.repartition(20), Workspace(spark, "test"))
     assert models[0].mixers[0].used.sum() == pytest.approx(30 * 6)  # five words and an end each
     assert models[0].speller.mixer.used.sum() == sum(8 * len(f"word{i} ") for i in range(40) if i % 4)
+
+
+def test_few_blocks_are_read_at_once(spark):
+    space = Workspace(spark, "test")
+    space.keep(spark.range(50).coalesce(1), "blocks", **BLOCKS)
+    file, = spark.read.parquet(f"{space.folder}/blocks").inputFiles()
+    groups = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= AT_ONCE
