@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import alpha_tokens, fold_token
@@ -50,31 +50,37 @@ def shared_phrases(lines: DataFrame, folder: str, least: int = 3, one_in: int =
 
     Phrases grow by one word a round.  A longer phrase can only be frequent where two
     frequent ones overlap, so each round reads only the places that the round before
-    kept, and there are as many rounds as the longest phrase has words.  ``folder``
-    receives the places and phrases of each round; both are stored before they are
-    joined, so Spark can split the join at a phrase that most files hold.
+    kept, and there are as many rounds as the longest phrase has words.  Pairs that
+    occur less often than that many files are dropped before their files are told apart.
+    ``folder`` receives the places and phrases of each round; both are stored before they
+    are joined, so Spark can split the join at a phrase that most files hold.
     """
     words = lines.select(F.monotonically_increasing_id().alias("row"), "file_id",
                          F.transform(alpha_tokens("line"), fold_token).alias("words"))
     files = words.where("size(words) > 0").agg(F.count_distinct("file_id")).first()[0]
     pairs = F.expr("zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1), "
-                   "(a, b) -> struct(concat(a, ' ', b) AS phrase, b AS last))")
-    places = (words.where("size(words) > 1").select("row", "file_id", F.posexplode(pairs).alias("at", "pair"))
-              .select("row", "file_id", "at", "pair.*"))
+                   "(a, b) -> concat(a, ' ', b))")
+    places = words.where("size(words) > 1").select("row", "file_id", F.posexplode(pairs).alias("at", "phrase"))
+
+    def enough(count: str) -> Column:
+        return (F.col(count) >= least) & (F.col(count) * one_in >= files)
+
+    often = materialize(places.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where(enough("n")), f"{folder}/often")
+    places = materialize(places.join(often, "phrase", "left_semi"), f"{folder}/places1")
     after = Window.partitionBy("row").orderBy("at")
     rounds: list[DataFrame] = []
     while True:
         n = len(rounds) + 2
         rounds.append(materialize(
             places.groupBy("phrase").agg(F.count_distinct("file_id").alias("n_files"))
-            .where((F.col("n_files") >= least) & (F.col("n_files") * one_in >= files))
-            .withColumn("n_words", F.lit(n)), f"{folder}/phrases{n}"))
+            .where(enough("n_files")).withColumn("n_words", F.lit(n)), f"{folder}/phrases{n}"))
         if rounds[-1].isEmpty():
             break
-        places = materialize(places.join(rounds[-1], "phrase", "left_semi"), f"{folder}/places{n}")
-        places = (places.withColumns({"next": F.lead("at").over(after), "last": F.lead("last").over(after)})
-                  .where("next = at + 1")
-                  .select("row", "file_id", "at", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last"))
+        kept = places.join(rounds[-1], "phrase", "left_semi")
+        places = materialize(
+            kept.withColumns({"next": F.lead("at").over(after), "follower": F.lead("phrase").over(after)}).where("next = at + 1")
+            .select("row", "file_id", "at", F.expr("concat(phrase, ' ', substring_index(follower, ' ', -1)) AS phrase")),
+            f"{folder}/places{n}")
     phrases = materialize(reduce(DataFrame.union, rounds), f"{folder}/phrases")
     inner = F.explode(F.array(F.expr("substring_index(phrase, ' ', n_words - 1)"),
                               F.expr("substring_index(phrase, ' ', 1 - n_words)")))

@@ -160,6 +160,12 @@ def test_frequent_phrases(spark, store):
         ("all rights", 2, 4), ("all rights reserved by the author", 6, 3), ("be or", 2, 3), ("to be", 2, 3)]
 
 
+def test_rare_pairs_are_dropped_before_their_files_are_told_apart(spark, scratch):
+    lines = spark.createDataFrame([(i, f"set phrase number{i}") for i in range(5)], "file_id bigint, line string")
+    assert rows_of(phrases.shared_phrases(lines, scratch)) == [("set phrase", 2, 5)]
+    assert {r.phrase for r in spark.read.parquet(f"{scratch}/places1").collect()} == {"set phrase"}
+
+
 def test_frequent_phrases_without_words(spark, store):
     assert rows_of(phrases.frequent_phrases(spark, store({1: ("a", [None, "", "one"])}))) == []
 
