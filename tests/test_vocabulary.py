@@ -134,6 +134,15 @@ def test_finding_a_word_reads_a_part_of_the_index(spark, data_dir, scratch):
     assert len(rows) <= plan.metrics().apply("numOutputRows").value() < index.count() / 4
 
 
+def test_more_text_is_indexed_in_more_ranges(spark, scratch, monkeypatch):
+    monkeypatch.setattr(phrases, "RANGE_BYTES", 100)
+    lines = spark.createDataFrame([(i, 1, i, f"word{'abcdefgh'[i % 8]} " * 10) for i in range(80)],
+                                  "line_id bigint, file_id bigint, line_no bigint, line string")
+    phrases.write_word_index(lines, f"{scratch}/index")
+    index = spark.read.parquet(f"{scratch}/index")
+    assert index.count() == 80 and len(index.inputFiles()) > 20
+
+
 def phrases_by_counting(lines, least=3, one_in=100):
     """All shared phrases of ``(file_id, line)`` rows, counting every sequence of every length."""
     rows = [(f, [w.lower() for w in re.findall("[a-zA-Z]+", line or "")]) for f, line in lines]
