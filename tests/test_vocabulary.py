@@ -170,7 +170,7 @@ def test_frequent_phrases(spark, store):
 
 
 def test_rare_pairs_are_dropped_before_their_files_are_told_apart(spark, scratch):
-    lines = spark.createDataFrame([(i, f"set phrase number{i}") for i in range(5)], "file_id bigint, line string")
+    lines = spark.createDataFrame([(i, f"set phrase {'abcde'[i]}") for i in range(5)], "file_id bigint, line string")
     assert rows_of(phrases.shared_phrases(lines, scratch)) == [("set phrase", 2, 5)]
     assert {r.phrase for r in spark.read.parquet(f"{scratch}/places1").collect()} == {"set phrase"}
 
