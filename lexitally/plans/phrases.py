@@ -17,6 +17,7 @@ from lexitally.sources.tables import read_table
 # Pages small enough for a lookup to read little more than its own rows.
 INDEX_FILES = {"parquet.block.size": str(32 << 20), "parquet.page.row.count.limit": "5000"}
 RANGE_BYTES = 8 << 20  # about so much text is indexed by one task
+MOST_ADDED = 8  # words added to shared phrases in one round
 
 
 def pair_lifts(lines: DataFrame, folder: str) -> DataFrame:
@@ -49,46 +50,62 @@ def shared_phrases(lines: DataFrame, folder: str, least: int = 3, one_in: int =
     files, and at least one in ``one_in`` of the files with words, hold.  A phrase inside
     a longer one that as many files hold is left out.
 
-    Phrases grow by one word a round.  A longer phrase can only be frequent where two
-    frequent ones overlap, so each round reads only the places that the round before
-    kept, and there are as many rounds as the longest phrase has words.  Pairs that
-    occur less often than that many files are dropped before their files are told apart.
+    A longer phrase can only be frequent where frequent ones overlap, so each round reads
+    only the places that the round before kept.  The first rounds, with most places, add
+    one and two words to the phrases, later ones up to ``MOST_ADDED``.  Pairs that occur
+    less often than that many files are dropped before their files are told apart.
     ``folder`` receives the places and phrases of each round; both are stored before they
     are joined, so Spark can split the join at a phrase that most files hold.
     """
     words = lines.select(F.monotonically_increasing_id().alias("row"), "file_id",
                          F.transform(alpha_tokens("line"), fold_token).alias("words"))
-    files = words.where("size(words) > 0").agg(F.count_distinct("file_id")).first()[0]
     pairs = F.expr("zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1), "
                    "(a, b) -> concat(a, ' ', b))")
-    places = words.where("size(words) > 1").select("row", "file_id", F.posexplode(pairs).alias("at", "phrase"))
+
+    # Each line with words also counts its file's id, so one scan finds the pairs and the number of files.
+    seen = words.where("size(words) > 0").select(F.explode(F.array_append(pairs, F.col("file_id").cast("string"))).alias("phrase"))
+    is_pair = F.col("phrase").contains(" ")
+    counts = materialize(seen.where("phrase IS NOT NULL").groupBy("phrase").agg(F.count(F.lit(1)).alias("n"))
+                         .where((F.col("n") >= least) | ~is_pair), f"{folder}/counts")
+    files = counts.where(~is_pair).count()
 
     def enough(count: str) -> Column:
         return (F.col(count) >= least) & (F.col(count) * one_in >= files)
 
-    often = materialize(places.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where(enough("n")), f"{folder}/often")
-    places = materialize(places.join(often, "phrase", "left_semi"), f"{folder}/places1")
-    after = Window.partitionBy("row").orderBy("at")
+    often = materialize(counts.where(is_pair & enough("n")).select("phrase"), f"{folder}/often")
+    places = words.where("size(words) > 1").select("row", "file_id", F.posexplode(pairs).alias("at", "phrase"))
+    places = materialize(places.join(often, "phrase", "left_semi").withColumn("n_words", F.lit(2)), f"{folder}/places1")
     rounds: list[DataFrame] = []
+    longest, added = 2, 1
     while True:
-        n = len(rounds) + 2
         rounds.append(materialize(
-            places.groupBy("phrase").agg(F.count_distinct("file_id").alias("n_files"))
-            .where(enough("n_files")).withColumn("n_words", F.lit(n)), f"{folder}/phrases{n}"))
-        if rounds[-1].isEmpty():
+            places.groupBy("phrase", "n_words").agg(F.count_distinct("file_id").alias("n_files"))
+            .where(enough("n_files")), f"{folder}/phrases{len(rounds) + 1}"))
+        last = F.col("n_words") == longest
+        if rounds[-1].where(last).isEmpty():
             break
-        kept = places.join(rounds[-1], "phrase", "left_semi")
-        places = materialize(
-            kept.withColumns({"next": F.lead("at").over(after), "follower": F.lead("phrase").over(after)}).where("next = at + 1")
-            .select("row", "file_id", "at", F.expr("concat(phrase, ' ', substring_index(follower, ' ', -1)) AS phrase")),
-            f"{folder}/places{n}")
-    phrases = materialize(reduce(DataFrame.union, rounds), f"{folder}/phrases")
+        kept = places.where(last).join(rounds[-1].where(last), "phrase", "left_semi")
+        places = materialize(lengthen(kept, added), f"{folder}/places{len(rounds) + 1}")
+        longest, added = longest + added, min(2 * added, MOST_ADDED)
+    phrases = reduce(DataFrame.union, rounds).select("phrase", "n_words", "n_files")
     inner = F.explode(F.array(F.expr("substring_index(phrase, ' ', n_words - 1)"),
                               F.expr("substring_index(phrase, ' ', 1 - n_words)")))
     longer = materialize(phrases.where("n_words > 2").select(inner.alias("phrase"), "n_files").distinct(), f"{folder}/inner")
     return phrases.join(longer, ["phrase", "n_files"], "left_anti").select("phrase", "n_words", "n_files")
 
 
+def lengthen(places: DataFrame, added: int) -> DataFrame:
+    """The phrases at ``places`` made longer by 1, 2, ... ``added`` words, as far as the
+    places that directly follow in the row are there too."""
+    after = Window.partitionBy("row").orderBy("at")
+    steps = range(1, added + 1)
+    words = [F.substring_index(F.lead("phrase", k).over(after), " ", -1) for k in steps]
+    longer = [F.when(F.lead("at", k).over(after) == F.col("at") + k, F.concat_ws(" ", "phrase", *words[:k])) for k in steps]
+    return (places.select("row", "file_id", "at", "n_words", F.array(*longer).alias("longer"))
+            .select("row", "file_id", "at", "n_words", F.posexplode("longer").alias("i", "phrase")).where("phrase IS NOT NULL")
+            .select("row", "file_id", "at", "phrase", F.expr("n_words + i + 1 AS n_words")))
+
+
 def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set phrases, licence texts and footers: what at least 3 files and 1% of them share."""
     return shared_phrases(read_table(spark, tables_dir, "text_lines"), new_work_dir(spark, "frequent_phrases"))

@@ -4,6 +4,7 @@ and on small tables worked out by hand.  All rows of the latter are made up."""
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections import Counter
 from datetime import datetime
@@ -175,6 +176,29 @@ def test_rare_pairs_are_dropped_before_their_files_are_told_apart(spark, scratch
     assert {r.phrase for r in spark.read.parquet(f"{scratch}/places1").collect()} == {"set phrase"}
 
 
+def test_long_phrases_take_few_rounds(spark, scratch):
+    words = ["".join("abcdefghij"[int(d)] for d in str(i)) for i in range(10, 50)]
+    texts = [" ".join(words), " ".join(words), " ".join([*words[:25], "x", *words[25:]]), " ".join(words[3:30]), "one", None]
+    lines = [(i, text) for i, text in enumerate(texts)] + [(None, " ".join(words)), (7, texts[0])]
+    table = spark.createDataFrame(lines, "file_id bigint, line string")
+    assert rows_of(phrases.shared_phrases(table, scratch)) == phrases_by_counting(lines)
+    assert len([path for path in os.listdir(scratch) if path.startswith("places")]) < 12
+
+
+def test_shared_phrases_read_the_lines_twice(spark, scratch):
+    """One scan counts pairs and files with words, the other finds the places."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = spark.createDataFrame([(i, "set phrase") for i in range(5)] + [(5, "word"), (6, "12")], "file_id bigint, line string")
+    found = phrases.shared_phrases(lines.mapInArrow(seen, lines.schema), scratch)
+    assert rows_of(found) == [("set phrase", 2, 5)] and read.value == 2 * 7
+
+
 def test_frequent_phrases_without_words(spark, store):
     assert rows_of(phrases.frequent_phrases(spark, store({1: ("a", [None, "", "one"])}))) == []
 
