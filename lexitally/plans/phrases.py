@@ -16,7 +16,7 @@ from lexitally.sources.tables import read_table
 
 # Pages small enough for a lookup to read little more than its own rows.
 INDEX_FILES = {"parquet.block.size": str(32 << 20), "parquet.page.row.count.limit": "5000"}
-RANGE_BYTES = 8 << 20  # about so much text is indexed by one task
+RANGE_BYTES = 16 << 20  # about so much text is indexed by one task
 MOST_ADDED = 8  # words added to shared phrases in one round
 
 
@@ -118,12 +118,16 @@ def write_word_index(lines: DataFrame, index: str) -> None:
     Rows are sorted by word within and across files, so that ``find_word`` reads only
     the pages that hold its word.  Ranges are cut by word and line, so a word that most
     lines hold is spread over many files.  There are as many ranges as the text needs,
-    so that a task's memory doesn't grow with it.
+    so that a task's memory doesn't grow with it.  A task sorts its rows once and
+    numbers equal ones; the last number is their count, so it holds no table of counts.
     """
     size = lines.agg(F.coalesce(F.sum(F.octet_length("line")), F.lit(0))).first()[0]
     place = ["word", "line_id", "file_id", "line_no"]
     tokens = alpha_words(lines, FOLD_TOKEN, keep=place[1:]).select(*place)
-    (tokens.repartitionByRange(1 + size // RANGE_BYTES, *place).groupBy(*place).agg(F.count(F.lit(1)).alias("cnt"))
+    same = Window.partitionBy(*place).orderBy(*place)
+    (tokens.repartitionByRange(1 + size // RANGE_BYTES, *place)
+     .select(*place, F.row_number().over(same).cast("bigint").alias("cnt"), F.lead(F.lit(True)).over(same).alias("more"))
+     .where("more IS NULL").drop("more")
      .sortWithinPartitions(*place).write.options(**INDEX_FILES).parquet(index))
 
 

@@ -11,6 +11,7 @@ from datetime import datetime
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lexitally.plans import phrases, vocabulary
 from lexitally.sources.tables import SCHEMAS, table_path
@@ -144,6 +145,23 @@ def test_more_text_is_indexed_in_more_ranges(spark, scratch, monkeypatch):
     assert index.count() == 80 and len(index.inputFiles()) > 20
 
 
+def test_index_is_counted_in_sorted_order(spark, scratch, monkeypatch):
+    """Rows with equal or missing ids are counted together, without a hash table of all rows."""
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def explained(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    lines = [(1, 1, 1, "b A a"), (1, 1, 1, "a"), (2, None, None, "a b"), (2, None, None, "A"), (3, 1, 2, None), (4, 1, 3, "1")]
+    phrases.write_word_index(spark.createDataFrame(lines, SCHEMAS["text_lines"]), f"{scratch}/index")
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/index").collect()} == {
+        ("a", 1, 1, 1, 3), ("a", 2, None, None, 2), ("b", 1, 1, 1, 1), ("b", 2, None, None, 1)}
+    assert "HashAggregate" not in plans[0] and plans[0].count("Sort ") == 1
+
+
 def phrases_by_counting(lines, least=3, one_in=100):
     """All shared phrases of ``(file_id, line)`` rows, counting every sequence of every length."""
     rows = [(f, [w.lower() for w in re.findall("[a-zA-Z]+", line or "")]) for f, line in lines]
