@@ -17,25 +17,36 @@ from lexitally.sources.tables import read_table
 # Pages small enough for a lookup to read little more than its own rows.
 INDEX_FILES = {"parquet.block.size": str(32 << 20), "parquet.page.row.count.limit": "5000"}
 RANGE_BYTES = 16 << 20  # about so much text is indexed by one task
+PAIR_BYTES = 16 << 20  # about so much text is cut into pairs by one task
 MOST_ADDED = 8  # words added to shared phrases in one round
 
 
+def neighbours(words: str) -> Column:
+    """Every two words that directly follow each other in the array ``words``, with a space between."""
+    n = f"greatest(size({words}) - 1, 0)"
+    return F.expr(f"zip_with(slice({words}, 1, {n}), slice({words}, 2, {n}), (a, b) -> concat(a, ' ', b))")
+
+
 def pair_lifts(lines: DataFrame, folder: str) -> DataFrame:
     """``first, second, cnt, lift`` for every two words that directly follow each other
     in a line.  ``lift``: how many times as often as by chance.
 
+    Lines are dealt to tasks by ``line_id``, about ``PAIR_BYTES`` of text to each, so that
+    the different pairs of a task fit in memory however large the stored files are.
     The totals of the words are stored in ``folder`` before they are joined, so Spark
     can split the join at a word with which a large share of the pairs begin or end.
     """
-    words = lines.select(F.transform(alpha_tokens("line"), fold_token).alias("words")).where("size(words) > 1")
-    both = F.inline(F.arrays_zip(F.expr("slice(words, 1, size(words) - 1)").alias("first"),
-                                 F.expr("slice(words, 2, size(words) - 1)").alias("second")))
-    pairs = materialize(words.select(both).toDF("first", "second").groupBy("first", "second")
-                        .agg(F.count(F.lit(1)).alias("cnt")), f"{folder}/pairs")
-    total = float(pairs.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0])
-    for side in ("first", "second"):
-        sums = materialize(pairs.groupBy(side).agg(F.sum("cnt").alias(f"n_{side}")), f"{folder}/{side}")
-        pairs = pairs.join(sums, side)
+    size = lines.agg(F.coalesce(F.sum(F.octet_length("line")), F.lit(0))).first()[0]
+    words = (lines.select("line_id", "line").repartition(1 + size // PAIR_BYTES, "line_id")
+             .select(F.transform(alpha_tokens("line"), fold_token).alias("words")))
+    counts = words.select(F.explode(neighbours("words")).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("cnt"))
+    pairs = materialize(counts.select(F.substring_index("pair", " ", 1).alias("first"),
+                                      F.substring_index("pair", " ", -1).alias("second"), "cnt"), f"{folder}/pairs")
+    sums = {side: materialize(pairs.groupBy(side).agg(F.sum("cnt").alias(f"n_{side}")), f"{folder}/{side}")
+            for side in ("first", "second")}
+    total = float(sums["first"].agg(F.coalesce(F.sum("n_first"), F.lit(0))).first()[0])
+    for side, totals in sums.items():
+        pairs = pairs.join(totals, side)
     by_chance = F.col("n_first").cast("double") * F.col("n_second")
     return pairs.select("first", "second", "cnt", (F.col("cnt") * F.lit(total) / by_chance).alias("lift"))
 
@@ -59,11 +70,11 @@ def shared_phrases(lines: DataFrame, folder: str, least: int = 3, one_in: int =
     """
     words = lines.select(F.monotonically_increasing_id().alias("row"), "file_id",
                          F.transform(alpha_tokens("line"), fold_token).alias("words"))
-    pairs = F.expr("zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1), "
-                   "(a, b) -> concat(a, ' ', b))")
+    pairs = neighbours("words")
 
     # Each line with words also counts its file's id, so one scan finds the pairs and the number of files.
-    seen = words.where("size(words) > 0").select(F.explode(F.array_append(pairs, F.col("file_id").cast("string"))).alias("phrase"))
+    with_file = F.array_append(pairs, F.col("file_id").cast("string"))
+    seen = words.where("size(words) > 0").select(F.explode(with_file).alias("phrase"))
     is_pair = F.col("phrase").contains(" ")
     counts = materialize(seen.where("phrase IS NOT NULL").groupBy("phrase").agg(F.count(F.lit(1)).alias("n"))
                          .where((F.col("n") >= least) | ~is_pair), f"{folder}/counts")

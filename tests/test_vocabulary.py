@@ -115,6 +115,29 @@ def test_misspellings(spark, tmp_path):
     assert got == {word: (counts[word], other, counts[other]) for word, other in meant.items()}
 
 
+@pytest.fixture()
+def plans(monkeypatch):
+    """The plans of all tables written as Parquet from here on."""
+    found = []
+    write = DataFrameWriter.parquet
+
+    def explained(writer, path):
+        found.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    return found
+
+
+def test_pairs_are_counted_in_small_tasks_and_summed_before_joins(spark, scratch, plans, monkeypatch):
+    monkeypatch.setattr(phrases, "PAIR_BYTES", 5)
+    lines = [(1, 1, 1, "a b"), (1, 1, 1, "a B"), (2, None, None, "b a b"), (3, 1, 2, None), (4, 1, 3, ""), (5, 1, 4, "one")]
+    lifts = phrases.pair_lifts(spark.createDataFrame(lines, SCHEMAS["text_lines"]), scratch)
+    assert rows_of(lifts) == [("a", "b", 3, round(4 / 3, 9)), ("b", "a", 1, 4.0)]
+    assert "hashpartitioning(line_id" in plans[0] and len(plans) == 3
+    assert not any("Join" in plan for plan in plans)
+
+
 def test_collocations(spark, store):
     folder = store({1: ("a", ["New York, new", "york", None, "a a a"]), 2: (None, ["new-york"])})
     assert rows_of(phrases.collocations(spark, folder)) == [
@@ -145,16 +168,8 @@ def test_more_text_is_indexed_in_more_ranges(spark, scratch, monkeypatch):
     assert index.count() == 80 and len(index.inputFiles()) > 20
 
 
-def test_index_is_counted_in_sorted_order(spark, scratch, monkeypatch):
+def test_index_is_counted_in_sorted_order(spark, scratch, plans):
     """Rows with equal or missing ids are counted together, without a hash table of all rows."""
-    plans = []
-    write = DataFrameWriter.parquet
-
-    def explained(writer, path):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
     lines = [(1, 1, 1, "b A a"), (1, 1, 1, "a"), (2, None, None, "a b"), (2, None, None, "A"), (3, 1, 2, None), (4, 1, 3, "1")]
     phrases.write_word_index(spark.createDataFrame(lines, SCHEMAS["text_lines"]), f"{scratch}/index")
     assert {tuple(r) for r in spark.read.parquet(f"{scratch}/index").collect()} == {
